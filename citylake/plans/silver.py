@@ -13,8 +13,9 @@ through a size-checked, skew-aware lookup join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from citylake.functions.occurrence import occurrence_time
 from citylake.functions.parsing import integer_text, is_integer_text, plain_decimal, valid_point
@@ -23,6 +24,10 @@ from citylake.operators.geocode import reverse_geocode
 from citylake.operators.joins import lookup_join, materialize
 from citylake.operators.metadata import describe_columns
 from citylake.operators.recurrence import time_between_events
+from citylake.plans import sqlparts as q
+from citylake.session import new_work_path
+from citylake.sources import feeds
+from citylake.sources.sinks import read_table_at, write_table
 
 CRIME_COMMENTS = {
     "id_crime": "Report number of the crime or incident.",
@@ -143,3 +148,172 @@ def build_silver_comments(reviews: DataFrame, key_bits: int = 64, null_text: str
     value = F.col("comments") if null_text is None else F.coalesce("comments", F.lit(null_text))
     out = collect_ordered(rows, ["listing_id"], value, [rid.isNull(), rid, value], "all_comments")
     return describe_columns(out, COMMENT_COMMENTS)
+
+
+def write_silver(df: DataFrame, path: str, **options) -> DataFrame:
+    """Overwrite a silver table and return it as read back from storage, with
+    the stored column comments."""
+    write_table(df, path, **options)
+    return read_table_at(df.sparkSession, path, df.schema)
+
+
+def silver_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver crimes written to (and read back from) a fresh silver folder."""
+    df = build_silver_crimes(feeds.crime_reports(spark, data_dir), feeds.street_segments(spark, data_dir))
+    return write_silver(df, new_work_path(spark, "silver-crimes"))
+
+
+def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver listings written to (and read back from) a fresh silver folder."""
+    df = build_silver_listings(feeds.rental_listings(spark, data_dir), feeds.street_segments(spark, data_dir))
+    return write_silver(df, new_work_path(spark, "silver-listings"))
+
+
+def silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver comments written to (and read back from) a fresh silver folder."""
+    df = build_silver_comments(feeds.guest_reviews(spark, data_dir))
+    return write_silver(df, new_work_path(spark, "silver-comments"))
+
+
+def silver_listings_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver listings with missing titles and room types written as 'None'."""
+    return build_silver_listings(feeds.rental_listings(spark, data_dir), feeds.street_segments(spark, data_dir),
+                                 null_text="None")
+
+
+def silver_comments_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver comments limited to 32-bit listing ids, missing reviews as 'None'."""
+    return build_silver_comments(feeds.guest_reviews(spark, data_dir), key_bits=32, null_text="None")
+
+
+def silver_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per column of the three written silver tables with its stored
+    type and description, read back from storage."""
+    tables = {
+        "listings": silver_listings(spark, data_dir),
+        "crimes": silver_crimes(spark, data_dir),
+        "comments": silver_comments(spark, data_dir),
+    }
+    rows = [
+        (name, f.name, f.dataType.simpleString(), f.metadata.get("comment"))
+        for name, df in tables.items()
+        for f in df.schema.fields
+    ]
+    schema = StructType([StructField(n, StringType()) for n in ("silver_table", "column_name", "data_type", "column_comment")])
+    return spark.createDataFrame(rows, schema)
+
+
+def silver_crimes_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver crimes partitioned by ZIP code, read it back, and count
+    the rows found in each ZIP partition."""
+    df = build_silver_crimes(feeds.crime_reports(spark, data_dir), feeds.street_segments(spark, data_dir))
+    path = new_work_path(spark, "silver-crimes-by-zip")
+    write_table(df, path, partition_by=["zip_code"])
+    back = read_table_at(spark, path, df.schema)
+    return back.groupBy("zip_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def silver_compacted_write(spark: SparkSession, data_dir: str, num_files: int = 4) -> DataFrame:
+    """Write silver crimes as ``num_files`` data files and report the rows held
+    by each file, read back through the file metadata column."""
+    df = build_silver_crimes(feeds.crime_reports(spark, data_dir), feeds.street_segments(spark, data_dir))
+    path = new_work_path(spark, "silver-crimes-compact")
+    write_table(df, path, num_files=num_files)
+    back = read_table_at(spark, path, df.schema)
+    return back.groupBy(F.col("_metadata.file_path")).agg(F.count(F.lit(1)).alias("file_rows")).select("file_rows")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the silver jobs return.
+
+_CRIME_ROWS = f"""
+crime_rows AS (
+  SELECT dr_no AS id_crime, crm_cd AS crime_code, crm_cd_desc AS crime_description, vict_age, vict_sex,
+         lat AS latitude, lon AS longitude,
+         {q.occurrence_time('date_occ', 'time_occ')} AS occur_timestamp,
+         {q.valid_lat('lat', 'lon')} AS _lat, {q.valid_lon('lat', 'lon')} AS _lon
+  FROM crime_reports WHERE vict_sex IS NOT NULL AND vict_sex <> 'None'
+),
+crime_pts AS (SELECT DISTINCT _lat AS latitude, _lon AS longitude FROM crime_rows WHERE _lat IS NOT NULL),
+{q.geocoded_points('crime_pts', 400.0)},
+kept AS (
+  SELECT c.*, g.address AS crime_address, g.zip_code
+  FROM crime_rows c JOIN geo g ON c._lat = g.latitude AND c._lon = g.longitude
+  WHERE g.zip_code IS NOT NULL
+),
+ordered AS (
+  SELECT *, lag(occur_timestamp) OVER (
+      PARTITION BY zip_code ORDER BY occur_timestamp NULLS FIRST, id_crime NULLS FIRST, crime_code NULLS FIRST,
+      crime_description NULLS FIRST, vict_age NULLS FIRST, vict_sex NULLS FIRST, latitude NULLS FIRST,
+      longitude NULLS FIRST, crime_address NULLS FIRST) AS previous_date
+  FROM kept
+),
+gaps AS (
+  SELECT *, round(date_diff('second', previous_date, occur_timestamp) / 86400.0, 0) AS diff_days FROM ordered
+),
+silver AS (
+  SELECT id_crime, crime_code, crime_description, vict_age, vict_sex, latitude, longitude, crime_address, zip_code,
+         occur_timestamp, previous_date, CAST(diff_days AS DOUBLE) AS diff_days,
+         CAST(round(avg(diff_days) OVER (PARTITION BY zip_code), 0) AS DOUBLE) AS mtbc_in_days
+  FROM gaps
+)"""
+
+SILVER_CRIMES_CTE = _CRIME_ROWS
+
+SILVER_CRIMES_SQL = f"""
+WITH {_CRIME_ROWS}
+SELECT * FROM silver
+"""
+
+_LISTING_ROWS = f"""
+listing_rows AS (
+  SELECT id, name AS description, {q.plain_decimal('latitude')} AS latitude, {q.plain_decimal('longitude')} AS longitude,
+         room_type, price, {q.valid_lat('latitude', 'longitude')} AS _lat, {q.valid_lon('latitude', 'longitude')} AS _lon
+  FROM rental_listings
+  WHERE {q.plain_decimal('latitude')} IS NOT NULL AND {q.plain_decimal('longitude')} IS NOT NULL
+),
+listing_pts AS (SELECT DISTINCT _lat AS latitude, _lon AS longitude FROM listing_rows WHERE _lat IS NOT NULL),
+{q.geocoded_points('listing_pts', 400.0).replace('geo', 'lgeo')},
+silver_l AS (
+  SELECT l.id, l.description, l.latitude, l.longitude, l.room_type, l.price, g.address AS listing_address, g.zip_code
+  FROM listing_rows l JOIN lgeo g ON l._lat = g.latitude AND l._lon = g.longitude
+  WHERE g.zip_code IS NOT NULL
+)"""
+
+SILVER_LISTINGS_CTE = _LISTING_ROWS
+
+SILVER_LISTINGS_SQL = f"""
+WITH {_LISTING_ROWS}
+SELECT * FROM silver_l
+"""
+
+SILVER_LISTINGS_LEGACY_SQL = f"""
+WITH {_LISTING_ROWS}
+SELECT id, coalesce(description, 'None') AS description, latitude, longitude, coalesce(room_type, 'None') AS room_type,
+       price, listing_address, zip_code
+FROM silver_l
+"""
+
+
+def _comments_sql(int_check: str, value: str) -> str:
+    rid = f"(CASE WHEN {q.integer_text('id')} THEN CAST(id AS BIGINT) END)"
+    return f"""
+SELECT listing_id,
+       coalesce(list({value} ORDER BY {rid} IS NULL, {rid}, {value}) FILTER (WHERE {value} IS NOT NULL), []) AS all_comments
+FROM guest_reviews
+WHERE {int_check}
+GROUP BY listing_id
+"""
+
+
+SILVER_COMMENTS_SQL = _comments_sql(q.integer_text("listing_id"), "comments")
+
+SILVER_COMMENTS_LEGACY_SQL = _comments_sql(
+    "coalesce(regexp_full_match(listing_id, '-?[0-9]+') AND TRY_CAST(listing_id AS HUGEINT) BETWEEN -2147483648 AND 2147483647, false)",
+    "coalesce(comments, 'None')",
+)
+
+SILVER_CRIMES_PARTITIONED_SQL = f"""
+WITH {_CRIME_ROWS}
+SELECT zip_code, count(*) AS rows FROM silver GROUP BY zip_code
+"""
