@@ -267,3 +267,7 @@ def bronze_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver": {t: f"{root}/silver/{t}" for t in SILVER_TABLES},
     }
     return run_bronze_to_silver(spark, feeds.landing_files(spark, data_dir), feeds.street_segments(spark, data_dir), layout)
+
+
+# Reference SQL (DuckDB): the round trip returns the feed unchanged.
+BRONZE_REVIEWS_CSV_ROUNDTRIP_SQL = "SELECT listing_id, id, date, reviewer_id, reviewer_name, comments FROM guest_reviews"
