@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from citylake.functions.address import format_address
 from citylake.operators.joins import MAX_BROADCAST_ROWS
@@ -31,9 +30,12 @@ def _cell(c: Column, cell_deg: float) -> Column:
     return F.floor(c / F.lit(cell_deg)).cast("long")
 
 
+GEOMETRY_COLUMNS = ("seg_id", "lat1", "lon1", "lat2", "lon2")
+
+
 def segment_cells(segments: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
     """Every (cell, segment) pair where a point in the cell may lie within
-    ``radius_m`` of the segment."""
+    ``radius_m`` of the segment; geometry only, so the list stays small."""
     pad_lat = radius_m / METRES_PER_DEGREE
     lo_lat = F.least("lat1", "lat2") - F.lit(pad_lat)
     hi_lat = F.greatest("lat1", "lat2") + F.lit(pad_lat)
@@ -42,7 +44,7 @@ def segment_cells(segments: DataFrame, radius_m: float, cell_deg: float) -> Data
     lo_lon = F.least("lon1", "lon2") - pad_lon
     hi_lon = F.greatest("lon1", "lon2") + pad_lon
     return (
-        segments.select(*SEGMENT_COLUMNS)
+        segments.select(*GEOMETRY_COLUMNS)
         .withColumn("cell_r", F.explode(F.sequence(_cell(lo_lat, cell_deg), _cell(hi_lat, cell_deg))))
         .withColumn("cell_c", F.explode(F.sequence(_cell(lo_lon, cell_deg), _cell(hi_lon, cell_deg))))
     )
@@ -63,17 +65,22 @@ def nearest_segment(
     fraction from end 1 to the closest point) and the segment attributes.
     """
     if cell_deg is None:
-        cell_deg = max(radius_m / METRES_PER_DEGREE, 1e-4)
+        cell_deg = max(2 * radius_m / METRES_PER_DEGREE, 1e-4)
     cells = segment_cells(segments, radius_m, cell_deg)
     if cells.count() <= max_broadcast_rows:
         cells = F.broadcast(cells)
-    p = points.withColumn("cell_r", _cell(F.col(lat), cell_deg)).withColumn("cell_c", _cell(F.col(lon), cell_deg))
+    # Each point fans out to its candidate segments, so spread the points over
+    # the cluster first; a small distinct-point set would otherwise be
+    # coalesced into a few tasks that then do all of the distance work.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p = points.repartition(parts, lat, lon)
+    p = p.withColumn("cell_r", _cell(F.col(lat), cell_deg)).withColumn("cell_c", _cell(F.col(lon), cell_deg))
     kx = F.lit(METRES_PER_DEGREE) * F.cos(F.radians(F.col(lat)))
     ky = F.lit(METRES_PER_DEGREE)
     ax, ay = (F.col("lon1") - F.col(lon)) * kx, (F.col("lat1") - F.col(lat)) * ky
     bx, by = (F.col("lon2") - F.col(lon)) * kx, (F.col("lat2") - F.col(lat)) * ky
     cand = p.join(cells, ["cell_r", "cell_c"]).select(
-        *points.columns, *SEGMENT_COLUMNS,
+        *points.columns, "seg_id",
         ax.alias("_ax"), ay.alias("_ay"), (bx - ax).alias("_dx"), (by - ay).alias("_dy"),
     )
     dd = F.col("_dx") * F.col("_dx") + F.col("_dy") * F.col("_dy")
@@ -83,17 +90,24 @@ def nearest_segment(
     cx = F.col("_ax") + F.col("t") * F.col("_dx")
     cy = F.col("_ay") + F.col("t") * F.col("_dy")
     cand = cand.withColumn("dist_m", F.sqrt(cx * cx + cy * cy)).where(F.col("dist_m") <= radius_m)
-    by_point = Window.partitionBy(lat, lon)
-    cand = cand.withColumn("_dmin", F.min("dist_m").over(by_point)).where(
-        F.col("dist_m") <= F.col("_dmin") + F.lit(TIE_METRES)
-    )
-    best = cand.groupBy(lat, lon).agg(
-        F.min_by(F.struct(*SEGMENT_COLUMNS, "t", "dist_m"), F.col("seg_id")).alias("_best")
-    )
+    # Candidates per point are bounded by the street geometry (segments within
+    # the radius), so each point's list is small. One aggregate gathers it;
+    # the nearest distance and the smallest seg_id among near-ties are then
+    # picked with array functions, without a sort of all candidates.
+    grouped = cand.groupBy(lat, lon).agg(F.collect_list(F.struct("seg_id", "t", "dist_m")).alias("_c"))
+    dmin = F.array_min(F.transform("_c", lambda x: x["dist_m"]))
+    near = F.filter("_c", lambda x: x["dist_m"] <= dmin + F.lit(TIE_METRES))
+    best = grouped.select(lat, lon, F.array_min(near).alias("_best")).select(lat, lon, "_best.*")
+    # Segment attributes for the chosen segment only; the segment table is a
+    # fixed-size lookup (one row per segment), broadcast behind its count.
+    attrs = segments.select(*SEGMENT_COLUMNS)
+    if segments.count() <= max_broadcast_rows:
+        attrs = F.broadcast(attrs)
+    best = best.join(attrs, "seg_id")
     others = [c for c in points.columns if c not in (lat, lon)]
     if others:
         best = best.join(points, [lat, lon])
-    return best.select(*points.columns, "_best.*")
+    return best.select(*points.columns, *SEGMENT_COLUMNS, "t", "dist_m")
 
 
 def address_columns(matched: DataFrame) -> DataFrame:
