@@ -75,21 +75,22 @@ def nearest_segment(
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     p = points.repartition(parts, lat, lon)
     p = p.withColumn("cell_r", _cell(F.col(lat), cell_deg)).withColumn("cell_c", _cell(F.col(lon), cell_deg))
+    # Offsets in metres from the point: end 1 (ax, ay) and the segment
+    # direction (dx, dy). Kept as small expressions so that whole-stage
+    # codegen compiles the distance step (a guarded division, not try_divide).
     kx = F.lit(METRES_PER_DEGREE) * F.cos(F.radians(F.col(lat)))
-    ky = F.lit(METRES_PER_DEGREE)
-    ax, ay = (F.col("lon1") - F.col(lon)) * kx, (F.col("lat1") - F.col(lat)) * ky
-    bx, by = (F.col("lon2") - F.col(lon)) * kx, (F.col("lat2") - F.col(lat)) * ky
     cand = p.join(cells, ["cell_r", "cell_c"]).select(
         *points.columns, "seg_id",
-        ax.alias("_ax"), ay.alias("_ay"), (bx - ax).alias("_dx"), (by - ay).alias("_dy"),
+        ((F.col("lon1") - F.col(lon)) * kx).alias("_ax"),
+        ((F.col("lat1") - F.col(lat)) * METRES_PER_DEGREE).alias("_ay"),
+        ((F.col("lon2") - F.col("lon1")) * kx).alias("_dx"),
+        ((F.col("lat2") - F.col("lat1")) * METRES_PER_DEGREE).alias("_dy"),
     )
-    dd = F.col("_dx") * F.col("_dx") + F.col("_dy") * F.col("_dy")
-    proj = -(F.col("_ax") * F.col("_dx") + F.col("_ay") * F.col("_dy"))
-    t = F.when(dd > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(proj, dd)))).otherwise(F.lit(0.0))
-    cand = cand.withColumn("t", t)
-    cx = F.col("_ax") + F.col("t") * F.col("_dx")
-    cy = F.col("_ay") + F.col("t") * F.col("_dy")
-    cand = cand.withColumn("dist_m", F.sqrt(cx * cx + cy * cy)).where(F.col("dist_m") <= radius_m)
+    cand = cand.withColumn("t", F.expr(
+        "coalesce(least(1.0, greatest(0.0, -(_ax * _dx + _ay * _dy) / "
+        "CASE WHEN _dx * _dx + _dy * _dy > 0 THEN _dx * _dx + _dy * _dy END)), 0.0)"))
+    cand = cand.withColumn("dist_m", F.expr("sqrt(pow(_ax + t * _dx, 2) + pow(_ay + t * _dy, 2))")).where(
+        F.col("dist_m") <= radius_m)
     # Candidates per point are bounded by the street geometry (segments within
     # the radius), so each point's list is small. One aggregate gathers it;
     # the nearest distance and the smallest seg_id among near-ties are then

@@ -79,14 +79,14 @@ geo_a AS (
   SELECT p.latitude, p.longitude, s.seg_id, s.street, s.from_no, s.to_no, s.city, s.state, s.zip,
          (s.lon1 - p.longitude) * 111320.0 * cos(radians(p.latitude)) AS ax,
          (s.lat1 - p.latitude) * 111320.0 AS ay,
-         (s.lon2 - p.longitude) * 111320.0 * cos(radians(p.latitude)) AS bx,
-         (s.lat2 - p.latitude) * 111320.0 AS by_
+         (s.lon2 - s.lon1) * 111320.0 * cos(radians(p.latitude)) AS dx,
+         (s.lat2 - s.lat1) * 111320.0 AS dy
   FROM {points_cte} p JOIN street_segments s
     ON abs(s.lat1 - p.latitude) < {radius_m / 111320.0 + 0.05}
    AND abs(s.lon1 - p.longitude) < {radius_m / 111320.0 * 2 + 0.05}
 ),
 geo_b AS (
-  SELECT *, bx - ax AS dx, by_ - ay AS dy, (bx - ax) * (bx - ax) + (by_ - ay) * (by_ - ay) AS dd FROM geo_a
+  SELECT *, dx * dx + dy * dy AS dd FROM geo_a
 ),
 geo_c AS (
   SELECT *, CASE WHEN dd > 0 THEN greatest(0.0, least(1.0, -(ax * dx + ay * dy) / dd)) ELSE 0.0 END AS t FROM geo_b
