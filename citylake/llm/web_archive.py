@@ -28,12 +28,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.operators.joins import lookup_join
+
 # Captures per index block; the directory has one row for as many captures and
 # is held in memory: about 50 MB for a thousand million captures.
 BLOCK = 3000
 # Equal payloads of at least so many bytes are stored once.
 MIN_SHARED_BYTES = 1000
 
+# Digests of repeated payloads (some 100 bytes each) that are sent to all tasks;
+# more are joined by a shuffle of the pages.
+MAX_BROADCAST_DIGESTS = 200_000
+
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -107,9 +113,9 @@ def write_archives(pages: DataFrame, folder: str, min_shared: int = MIN_SHARED_B
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), body.alias("html"),
                         F.sha1(F.encode(body, "utf-8")).alias("sha1"), F.octet_length(body).alias("size"), url_key(F.col(url)).alias("key"))
     shared = (rows.where(F.col("size") >= min_shared).groupBy("sha1")
-              .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").select("sha1", "original"))
+              .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").select("sha1", "original").checkpoint())
     refers = F.when((F.col("size") >= min_shared) & (F.col("original") != F.col("page_id")), F.col("original"))
-    ordered = (rows.join(shared, "sha1", "left").select("key", "page_id", "url", "html", "sha1", refers.alias("refers_to"))
+    ordered = (lookup_join(rows, shared, ["sha1"], max_broadcast_rows=MAX_BROADCAST_DIGESTS).select("key", "page_id", "url", "html", "sha1", refers.alias("refers_to"))
                .repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -196,7 +202,8 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame, url: str = "url")
 
     blocks = (keys.mapInPandas(find, "key string, file string, start long, size long")
               .groupBy("file", "start", "size").agg(F.collect_set("key").alias("keys")))
-    return blocks.mapInPandas(read, RECORD)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks).mapInPandas(read, RECORD)
 
 
 def _table(rows: list[tuple]) -> pd.DataFrame:
