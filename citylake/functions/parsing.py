@@ -15,11 +15,11 @@ NA_TOKENS = (
 )
 
 # Optional sign, digits, optional fraction: no exponent, no spaces, no NaN.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Optional minus sign, then digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Decimal with optional exponent, used when profiling feed columns.
-DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_WITH_EXPONENT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -69,10 +69,15 @@ def parse_price(c) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def whole_date(c) -> Column:
+    """Date when the whole text is a valid yyyy-MM-dd, else NULL."""
+    return F.when(F.char_length(_col(c)) == 10, yyyy_mm_dd(c))
+
+
 def yyyy_mm_dd(c) -> Column:
     """Date from the first 10 characters when they are a valid yyyy-MM-dd."""
     d = F.substring(_col(c), 1, 10)
-    return F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, "yyyy-MM-dd"))
+    return F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(d, "yyyy-MM-dd"))
 
 
 def valid_point(lat, lon) -> tuple[Column, Column]:

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of
     the same (orderable) type. Each round takes the smallest label among a
     node and its neighbours, then jumps every label to its own label (pointer
     jumping), which halves path lengths, so rounds grow with the logarithm of
-    the component diameter. Labels are checkpointed every round to keep the
+    the component diameter, and they go on until no label changes. Labels are checkpointed every round to keep the
     lineage short. Returns ``node, component``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
             F.min("component").alias("_nb"))
         step = labels.join(via, "node", "left").select(
@@ -30,5 +30,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("component") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels

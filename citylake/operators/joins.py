@@ -23,16 +23,15 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    hot_keys: int = 64,
     salts: int = 32,
 ) -> DataFrame:
     """Join a large, possibly skewed table to ``lookup`` (at most one row per key).
 
     ``lookup`` should be materialised: its row count is checked, and it is
     broadcast only when that count is at most ``max_broadcast_rows``. Beyond
-    that the join shuffles both sides; the ``hot_keys`` most frequent keys of
-    ``big`` (found with a partially aggregated count, so the list is bounded)
-    are salted: their rows spread over ``salts`` buckets by a hash of the whole
+    that the join shuffles both sides; every key of ``big`` that holds more than
+    a quarter of a task's even share of rows (so at most four keys a task) is
+    salted: their rows spread over ``salts`` buckets by a hash of the whole
     row, and their lookup rows are copied to every bucket.
     """
     on = list(on)
@@ -43,9 +42,8 @@ def lookup_join(
     threshold = max(1, total // (4 * max(1, big.sparkSession.sparkContext.defaultParallelism)))
     hot = (
         counts.where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"))
-        .limit(hot_keys)
         .select(*on, F.lit(True).alias("_hot"))
+        .checkpoint(eager=True)  # both sides must salt the same keys
     )
     salted_big = (
         big.join(F.broadcast(hot), on, "left")

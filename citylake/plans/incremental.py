@@ -50,10 +50,9 @@ def incremental_zip_mtbc_run(spark: SparkSession, landing: DataFrame, segments:
     audit = audit_landing(landing).checkpoint(eager=True)
     order = [r.fetch_id for r in audit.where(F.col("accepted") & (F.col("dataset") == "crimes"))
              .orderBy("fetched_at", "fetch_id").select("fetch_id").collect()]
-    records = parse_landing(landing, "crimes", audit)
     kept = result = None
     for i, fid in enumerate(order, start=1):
-        batch = latest_per_key(records.where(F.col("fetch_id") == fid), ["dr_no"], ["record_no"]).select(*CRIME_COLUMNS)
+        batch = latest_per_key(parse_landing(landing.where(F.col("fetch_id") == fid), "crimes", audit), ["dr_no"], ["record_no"]).select(*CRIME_COLUMNS)
         kept, result = apply_export(kept, result, batch, segments)
         step = f"{state_dir}/{i:06d}-{uuid.uuid4().hex[:8]}"
         write_table(kept, f"{step}/kept")

@@ -111,10 +111,9 @@ def apply_crime_exports(spark: SparkSession, landing: DataFrame, state_dir: str,
     ``stop_after`` stops after that many newly applied files (a planned stop).
     Returns the current table.
     """
-    audit = audit_landing(landing).where(F.col("accepted") & (F.col("dataset") == "crimes"))
+    audit = audit_landing(landing).where(F.col("accepted") & (F.col("dataset") == "crimes")).checkpoint(eager=True)
     order = [(r.fetch_id, r.fetched_at) for r in audit.select("fetch_id", "fetched_at").orderBy(*FILE_ORDER).collect()]
     applied, table = _read_progress(spark, state_dir)
-    records = parse_landing(landing, "crimes", audit=audit_landing(landing))
     schema = StructType([StructField(c, StringType()) for c in CRIME_COLUMNS]).add("fetch_id", "long")
     current = read_table_at(spark, table, schema) if table else spark.createDataFrame([], schema)
     done_now = 0
@@ -123,7 +122,7 @@ def apply_crime_exports(spark: SparkSession, landing: DataFrame, state_dir: str,
             continue
         if stop_after is not None and done_now >= stop_after:
             break
-        batch = records.where(F.col("fetch_id") == fid)
+        batch = parse_landing(landing.where(F.col("fetch_id") == fid), "crimes", audit)
         batch = latest_per_key(batch, ["dr_no"], ["record_no"]).select(*CRIME_COLUMNS, "fetch_id")
         merged = upsert(current, batch, ["dr_no"], [])
         out = f"{state_dir}/tables/{i:06d}-{uuid.uuid4().hex[:8]}"
@@ -229,9 +228,9 @@ def newest_files(audit: DataFrame) -> dict[str, tuple[int, bool, str]]:
 
 
 def run_bronze_to_silver(spark: SparkSession, landing: DataFrame, segments: DataFrame,
-                         layout: Mapping[str, Mapping[str, str]]) -> DataFrame:
+                         layout: Mapping[str, Mapping[str, str]], fmt: str = "parquet") -> DataFrame:
     """Newest file per dataset → bronze CSV (overwrite) → the three silver
-    tables (overwrite, documented). Fails before writing silver when a
+    tables (overwrite, documented, in format ``fmt``). Fails before writing silver when a
     dataset's newest file is not accepted. Returns the silver row counts."""
     check_layout(layout)
     audit = audit_landing(landing).checkpoint(eager=True)
@@ -254,7 +253,7 @@ def run_bronze_to_silver(spark: SparkSession, landing: DataFrame, segments: Data
     }
     counts = []
     for name in SILVER_TABLES:
-        written = silver.write_silver(tables[name], layout["silver"][name])
+        written = silver.write_silver(tables[name], layout["silver"][name], fmt)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "silver_table string, rows long")
 

@@ -12,7 +12,7 @@ from citylake.functions.parsing import (
     PLAIN_DECIMAL,
     parse_price,
     plain_decimal,
-    yyyy_mm_dd,
+    whole_date,
 )
 from citylake.session import new_work_path
 from citylake.sources import feeds
@@ -92,7 +92,7 @@ def type_listings(listings: DataFrame) -> DataFrame:
         "longitude": decimal("longitude"),
         "room_type": na("room_type").alias("room_type"),
         "price": parse_price(na("price")).alias("price"),
-        "last_review": yyyy_mm_dd(F.trim(na("last_review"))).alias("last_review"),
+        "last_review": whole_date(F.trim(na("last_review"))).alias("last_review"),
         "reviews_per_month": decimal("reviews_per_month"),
         "license": na("license").alias("license"),
     }
@@ -140,7 +140,7 @@ def _profile_sql(table: str, columns) -> str:
         v = f'"{c}"'
         present = f"({v} IS NOT NULL AND {v} NOT IN ({na}))"
         is_int = f"(regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807)"
-        is_dec = f"regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+        is_dec = f"regexp_full_match({v}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
         parts.append(
             f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE NOT {present}) AS missing, "
             f"CASE WHEN count(*) FILTER (WHERE {present}) = 0 THEN 'string' "

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.functions.parsing import integer_text, is_integer_text, yyyy_mm_dd
+from citylake.functions.parsing import integer_text, is_integer_text, whole_date
 from citylake.plans import sqlparts as q
 from citylake.sources import feeds
 
@@ -21,7 +21,7 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
     """Rows whose id and listing_id are integer text, with ``_lid`` (the
     listing id as a number) and ``_date`` (the review date when valid)."""
     return reviews.where(is_integer_text("id") & is_integer_text("listing_id")).withColumn(
-        "_lid", integer_text("listing_id")).withColumn("_date", yyyy_mm_dd("date"))
+        "_lid", integer_text("listing_id")).withColumn("_date", whole_date("date"))
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,12 @@ def review_stats_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_reviewers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str, log2_size: int = 14) -> DataFrame:
     """Per listing id of the reviews: estimated distinct reviewers (HyperLogLog
-    sketches merged across partitions, relative standard error ``rsd``)."""
+    sketches merged across partitions). A sketch starts small and grows to at
+    most ``2 ** log2_size`` registers: a relative standard error of 0.8 %."""
     r = _reviews(spark, data_dir)
-    return r.groupBy("listing_id").agg(F.approx_count_distinct("reviewer_id", rsd).alias("reviewers_est"))
+    return r.groupBy("listing_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", log2_size)).alias("reviewers_est"))
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def listing_review_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         "id",
         claimed.alias("claimed_reviews"),
         F.coalesce("actual_reviews", F.lit(0)).alias("actual_reviews"),
-        yyyy_mm_dd("last_review").alias("claimed_last"),
+        whole_date("last_review").alias("claimed_last"),
         "actual_last",
     )
     return out.withColumn(
@@ -105,12 +106,13 @@ def host_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: distinct reviews of their listings and listings reviewed."""
     l = _listings(spark, data_dir).select("host_id", "_lid")
     pairs = _reviews(spark, data_dir).select("_lid", "id").distinct()
-    j = l.join(pairs, "_lid", "left")
-    per_host = j.groupBy("host_id").agg(
-        F.count_distinct("id").alias("reviews"),
-        F.count_distinct(F.when(F.col("id").isNotNull(), F.col("_lid"))).alias("listings_reviewed"),
-    )
-    return per_host
+    # The reviews are the large, skewed side: as the left side of an inner join they can be split.
+    reviewed = pairs.where(F.col("id").isNotNull()).join(l, "_lid").groupBy("host_id").agg(
+        F.count_distinct("id").alias("reviews"), F.count_distinct("_lid").alias("listings_reviewed"))
+    hosts = l.select("host_id").distinct().alias("h")
+    return hosts.join(reviewed.alias("r"), F.col("h.host_id").eqNullSafe(F.col("r.host_id")), "left").select(
+        "h.host_id", F.coalesce("reviews", F.lit(0)).alias("reviews"),
+        F.coalesce("listings_reviewed", F.lit(0)).alias("listings_reviewed"))
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_text(c) -> F.Column:
     """HTML line breaks and line ends become spaces, white-space runs (Unicode
     included) one space, trimmed; an empty result is NULL."""
-    t = F.regexp_replace(c, r"(?i)<br\s*/?>", " ")
+    t = F.regexp_replace(c, r"(?i)<br(>| ?/>)", " ")
     t = F.regexp_replace(t, r"[\r\n]", " ")
     t = F.regexp_replace(t, r"(?U)\s+", " ")
     t = F.regexp_replace(t, r"^ | $", "")

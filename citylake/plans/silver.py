@@ -150,11 +150,11 @@ def build_silver_comments(reviews: DataFrame, key_bits: int = 64, null_text: str
     return describe_columns(out, COMMENT_COMMENTS)
 
 
-def write_silver(df: DataFrame, path: str, **options) -> DataFrame:
-    """Overwrite a silver table and return it as read back from storage, with
-    the stored column comments."""
-    write_table(df, path, **options)
-    return read_table_at(df.sparkSession, path, df.schema)
+def write_silver(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Overwrite a silver table in the file format ``fmt`` and return it as read
+    back from storage, with the types and column comments stored there."""
+    write_table(df, path, fmt, **options)
+    return read_table_at(df.sparkSession, path, fmt=fmt)
 
 
 def silver_crimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.functions.parsing import parse_price, valid_point
+from citylake.functions.parsing import is_integer_text, parse_price, valid_point
 from citylake.operators.geocode import METRES_PER_DEGREE
 from citylake.operators.recurrence import mean_gap_by_key
 from citylake.plans import silver
@@ -105,8 +105,9 @@ def zip_listing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = silver.build_silver_comments(feeds.guest_reviews(spark, data_dir))
-    return c.select(F.col("listing_id").alias("id"), F.size("all_comments").cast("long").alias("reviews"))
+    """Review texts per listing, counted without gathering them."""
+    rows = feeds.guest_reviews(spark, data_dir).where(is_integer_text("listing_id"))
+    return rows.groupBy(F.col("listing_id").alias("id")).agg(F.count("comments").alias("reviews"))
 
 
 def listing_crime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +122,31 @@ def listing_crime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("reviews", F.lit(0)).alias("reviews"))
 
 
+def zip_crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ZIP code and year, the mean days between crimes beside those of the
+    year before; ``worse`` when crimes follow each other faster."""
+    t = F.col("occur_timestamp")
+    seconds = lambda c: F.unix_micros(c.cast("timestamp")) / 1e6
+    years = _kept_crimes(spark, data_dir).where(t.isNotNull()).groupBy("zip_code", F.year(t).alias("year")).agg(
+        F.sum("_copies").alias("n"), F.min(t).alias("first"), F.max(t).alias("last")).where("n > 1")
+    gaps = years.select("zip_code", "year", (
+        (seconds(F.col("last")) - seconds(F.col("first"))) / 86400 / (F.col("n") - 1)).alias("mean_gap_days"))
+    before = gaps.select("zip_code", (F.col("year") + 1).alias("year"), F.col("mean_gap_days").alias("previous_gap_days"))
+    change = F.round(F.col("mean_gap_days") - F.col("previous_gap_days"), 6)
+    return gaps.join(before, ["zip_code", "year"]).select(
+        "zip_code", "year", "mean_gap_days", "previous_gap_days", change.alias("change_days"), (change < 0).alias("worse"))
+
+
+def host_crime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, the mean crime count and mean days between crimes over the
+    ZIP codes of their listings; each listing counts once."""
+    hosts = feeds.rental_listings(spark, data_dir).select("host_id", "id")
+    exposed = listing_crime_exposure(spark, data_dir).select("id", "zip_reports", "mtbc_in_days", F.lit(1).alias("_one"))
+    return hosts.join(exposed, "id", "left").groupBy("host_id").agg(
+        F.count("_one").alias("listings"), F.avg("zip_reports").alias("mean_zip_reports"),
+        F.avg("mtbc_in_days").alias("mean_mtbc_in_days"))
+
+
 def build_zip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     crimes = zip_crime_stats(_kept_crimes(spark, data_dir)).select("zip_code", "reports", "mtbc_in_days")
     listings = _silver_listings(spark, data_dir)

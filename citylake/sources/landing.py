@@ -32,6 +32,8 @@ from citylake.sources.feeds import FEED_COLUMNS
 GZIP_MAGIC = b"\x1f\x8b"
 BOM = "﻿"
 CHUNK_RECORDS = 20_000
+# The CSV reader's own limit of 131,072 characters is below that of a long review.
+MAX_FIELD = 2**31 - 1
 
 AUDIT_SCHEMA = StructType([
     StructField("fetch_id", LongType()),
@@ -59,6 +61,7 @@ def _body_text(content: bytes) -> str | None:
 def _records(text: str) -> Iterator[list[str]]:
     """CSV records: quoted fields may hold commas, doubled quotes, CR and LF;
     lines end in LF or CRLF; blank lines are not records."""
+    csv.field_size_limit(MAX_FIELD)
     for rec in csv.reader(io.StringIO(text, newline=""), strict=False):
         if rec:
             yield rec
@@ -92,7 +95,7 @@ def _spread(landing: DataFrame) -> DataFrame:
     """A few files per partition: bodies are large cells, so parallelism comes
     from the number of files."""
     n = landing.select("fetch_id").count()
-    return landing.repartition(max(1, min(n, 4096)), "fetch_id")
+    return landing.repartition(max(1, n), "fetch_id")
 
 
 def audit_landing(landing: DataFrame) -> DataFrame:
@@ -124,18 +127,18 @@ def check_statuses(audit: DataFrame) -> None:
 
 def record_schema(dataset: str) -> StructType:
     return StructType(
-        [StructField("fetch_id", LongType()), StructField("record_no", LongType())]
+        [StructField("fetch_id", LongType()), StructField("record_no", LongType()), StructField("fetched_at", StringType())]
         + [StructField(c, StringType()) for c in FEED_COLUMNS[dataset]]
     )
 
 
 def _parse_batches(dataset: str):
     columns = FEED_COLUMNS[dataset]
-    names = ["fetch_id", "record_no", *columns]
+    names = ["fetch_id", "record_no", "fetched_at", *columns]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for fid, body in zip(pdf["fetch_id"], pdf["content"]):
+            for fid, at, body in zip(pdf["fetch_id"], pdf["fetched_at"], pdf["content"]):
                 text = _body_text(body)
                 if text is None:
                     continue
@@ -146,7 +149,7 @@ def _parse_batches(dataset: str):
                 pos = [header.index(c) for c in columns]
                 rows = []
                 for no, rec in enumerate(it, start=1):
-                    rows.append([int(fid), no] + [
+                    rows.append([int(fid), no, at] + [
                         (rec[i] if rec[i] != "" else None) if i < len(rec) else None for i in pos])
                     if len(rows) >= CHUNK_RECORDS:
                         yield pd.DataFrame(rows, columns=names)
@@ -163,8 +166,9 @@ def parse_landing(landing: DataFrame, dataset: str, audit: DataFrame | None = No
     columns bound by header name, each the exact field text (empty is NULL)."""
     if audit is None:
         audit = audit_landing(landing)
-    ok = audit.where(F.col("accepted") & (F.col("dataset") == dataset)).select("fetch_id", "fetched_at")
-    bodies = landing.select("fetch_id", "content").join(ok.select("fetch_id"), "fetch_id", "left_semi")
+    ok = audit.where(F.col("accepted") & (F.col("dataset") == dataset)).select("fetch_id")
+    at = F.col("fetched_at").cast("timestamp_ntz").cast("string").alias("fetched_at")
+    bodies = landing.select("fetch_id", "content", at).join(ok, "fetch_id", "left_semi")
     parsed = _spread(bodies).mapInPandas(_parse_batches(dataset), record_schema(dataset))
-    return parsed.join(F.broadcast(ok), "fetch_id").select(
+    return parsed.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")).select(
         "fetch_id", "record_no", "fetched_at", *FEED_COLUMNS[dataset])

@@ -6,7 +6,8 @@ its result table with idempotent writes keyed by the micro-batch id. No
 watermark drops late rows: state that must cover all history does so.
 ``run_until_caught_up`` drives a query with the available-now trigger, which
 processes everything present and stops; the same query runs continuously with
-a processing-time trigger.
+a processing-time trigger. Pass the same ``state_dir`` again to resume a job;
+without one, a job starts anew in a fresh folder.
 """
 
 from __future__ import annotations
@@ -37,37 +38,46 @@ def feed_stream(spark: SparkSession, data_dir: str, table: str, max_files: int |
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
+    return r.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")  # a pattern, so that one file will do as well as a folder
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> None:
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run the query until all available input is processed, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
+def _state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` have written below ``path``, in folders
+    ``batch=<id>``; None for the first. A batch that is tried again doesn't see
+    its own earlier attempt."""
+    return spark.read.parquet(path).where(F.col("batch") < batch_id) if batch_id else None
+
+
 def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
     return write
 
 
-def stream_exact_dedup_crimes(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_exact_dedup_crimes(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                              state_dir: str | None = None) -> DataFrame:
     """Each distinct incident row once (all 28 columns, NULL equal to NULL),
     whichever copy arrives first. State holds the rows seen so far."""
-    root = new_work_path(spark, "stream-dedup-crimes")
+    root = state_dir or new_work_path(spark, "stream-dedup-crimes")
     s = feed_stream(spark, data_dir, "crime_reports", max_files).dropDuplicates(list(CRIME_COLUMNS))
     run_until_caught_up(s.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
                         f"{root}/checkpoint")
     return read_table_at(spark, f"{root}/out", s.schema)
 
 
-def stream_daily_crime_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_daily_crime_counts(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                              state_dir: str | None = None) -> DataFrame:
     """Distinct reports per occurrence date and area, maintained as rows
     stream in: report keys are de-duplicated in state, then counted."""
-    root = new_work_path(spark, "stream-daily-crimes")
+    root = state_dir or new_work_path(spark, "stream-daily-crimes")
     s = feed_stream(spark, data_dir, "crime_reports", max_files).select(
         F.to_date(occurrence_time("date_occ", "time_occ")).alias("occurrence_date"), "area", "dr_no")
     counts = (
@@ -80,10 +90,11 @@ def stream_daily_crime_counts(spark: SparkSession, data_dir: str, max_files: int
     return spark.read.parquet(out)
 
 
-def stream_reviews_per_listing(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_reviews_per_listing(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                               state_dir: str | None = None) -> DataFrame:
     """Per-listing review lists maintained as reviews stream in; equal to the
     silver comments of everything received."""
-    root = new_work_path(spark, "stream-reviews")
+    root = state_dir or new_work_path(spark, "stream-reviews")
     s = feed_stream(spark, data_dir, "guest_reviews", max_files).where(is_integer_text("listing_id"))
     rid = integer_text("id")
     item = F.when(F.col("comments").isNotNull(), F.struct(rid.isNull().alias("_k0"), rid.alias("_k1"),
@@ -99,7 +110,8 @@ def stream_reviews_per_listing(spark: SparkSession, data_dir: str, max_files: in
     return spark.read.parquet(out)
 
 
-def stream_mtbc_by_zip(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_mtbc_by_zip(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                       state_dir: str | None = None) -> DataFrame:
     """Per ZIP code: distinct reports and mean days between crimes, kept
     current as incident rows stream in.
 
@@ -108,9 +120,10 @@ def stream_mtbc_by_zip(spark: SparkSession, data_dir: str, max_files: int | None
     with the batch id in their path: timestamp counts per (ZIP, time) and
     report ids per ZIP. A retried batch overwrites its own partials, so each
     is applied once. The result is recomputed from the partials of the ZIPs
-    the batch touched and merged into the result table.
+    the batch touched and written with the others' as a new version, so a
+    batch that fails leaves the version before it whole.
     """
-    root = new_work_path(spark, "stream-mtbc")
+    root = state_dir or new_work_path(spark, "stream-mtbc")
     segments = feeds.street_segments(spark, data_dir)
     out = f"{root}/out"
 
@@ -122,27 +135,28 @@ def stream_mtbc_by_zip(spark: SparkSession, data_dir: str, max_files: int | None
         stamps.write.mode("overwrite").parquet(f"{root}/state/stamps/batch={batch_id}")
         ids.write.mode("overwrite").parquet(f"{root}/state/ids/batch={batch_id}")
         touched = ids.select("zip_code").distinct()
-        all_stamps = spark.read.parquet(f"{root}/state/stamps").join(touched, "zip_code", "left_semi")
-        all_ids = spark.read.parquet(f"{root}/state/ids").join(touched, "zip_code", "left_semi")
+        all_stamps = spark.read.parquet(f"{root}/state/stamps").where(F.col("batch") <= batch_id).join(touched, "zip_code", "left_semi")
+        all_ids = spark.read.parquet(f"{root}/state/ids").where(F.col("batch") <= batch_id).join(touched, "zip_code", "left_semi")
         reports = all_ids.select("zip_code", "id_crime").distinct().groupBy("zip_code").agg(
             F.count(F.lit(1)).alias("reports"))
         stamp_rows = all_stamps.groupBy("zip_code", "occur_timestamp").agg(F.sum("n").alias("n"))
         means = mean_gap_by_key(stamp_rows, ["zip_code"], "occur_timestamp", copies="n").drop("timed_rows")
         fresh = reports.join(means, "zip_code", "left").select("zip_code", "reports", "mtbc_in_days")
-        try:
-            old = spark.read.parquet(out).join(touched, "zip_code", "left_anti")
-            merged = old.unionByName(fresh)
-        except Exception:
-            merged = fresh
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(out)
+        old = _state_before(spark, out, batch_id)
+        if old is not None:
+            newest = old.agg(F.max("batch")).first()[0]
+            old = old.where(F.col("batch") == newest).drop("batch")
+            fresh = old.join(touched, "zip_code", "left_anti").unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     s = feed_stream(spark, data_dir, "crime_reports", max_files)
     run_until_caught_up(s.writeStream.foreachBatch(update), f"{root}/checkpoint")
-    return spark.read.parquet(out)
+    versions = spark.read.parquet(out)
+    return versions.where(F.col("batch") == versions.agg(F.max("batch")).first()[0]).drop("batch")
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_landing_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                          state_dir: str | None = None) -> DataFrame:
     """Landing files ingested into bronze as they arrive, exactly once each.
 
     Each micro-batch is audited; accepted files are appended to bronze under
@@ -151,21 +165,18 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, max_files: int | N
     already in the ledger are skipped, also after a restart. Returns per
     dataset: accepted files, rejected files and records appended.
     """
-    root = new_work_path(spark, "stream-landing")
+    root = state_dir or new_work_path(spark, "stream-landing")
     ledger = f"{root}/ledger"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.parquet(ledger).select("fetch_id")
-            batch = batch.join(seen, "fetch_id", "left_anti")
-        except Exception:
-            pass
+        seen = _state_before(spark, ledger, batch_id)
+        if seen is not None:
+            batch = batch.join(seen.select("fetch_id"), "fetch_id", "left_anti")
         batch = batch.checkpoint(eager=True)
         audit = audit_landing(batch).checkpoint(eager=True)
         for ds in FEED_COLUMNS:
-            recs = parse_landing(batch, ds, audit)
             for fid in [r.fetch_id for r in audit.where(F.col("accepted") & (F.col("dataset") == ds)).select("fetch_id").collect()]:
-                write_bronze_csv(recs.where(F.col("fetch_id") == fid).select(*FEED_COLUMNS[ds]),
+                write_bronze_csv(parse_landing(batch.where(F.col("fetch_id") == fid), ds, audit).select(*FEED_COLUMNS[ds]),
                                  f"{root}/bronze/{ds}/fetch_id={fid}")
         audit.select("fetch_id", "dataset", "accepted", F.coalesce("records", F.lit(0)).alias("records")).write.mode(
             "overwrite").parquet(f"{ledger}/batch={batch_id}")

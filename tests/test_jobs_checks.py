@@ -97,7 +97,7 @@ def test_salted_lookup_join_equals_broadcast(spark):
     big = spark.createDataFrame([(i % 3 if i % 10 else i, f"v{i}") for i in range(300)], "k long, v string")
     lookup = spark.createDataFrame([(k, f"name{k}") for k in range(300)], "k long, name string")
     a = lookup_join(big, lookup, ["k"], "left").collect()
-    b = lookup_join(big, lookup, ["k"], "left", max_broadcast_rows=0, hot_keys=2, salts=4).collect()
+    b = lookup_join(big, lookup, ["k"], "left", max_broadcast_rows=0, salts=4).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert len(b) == 300
 
@@ -150,6 +150,22 @@ def test_silver_comments_column_comments_survive_storage(spark, small_dir):
     assert len(df) == 23 and all(r.column_comment for r in df)
 
 
+def test_a_table_stored_without_comments_has_none(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    bare = spark.range(1).select(F.col("id").cast("string").alias("id"))
+    silver.write_silver(bare, str(tmp_path / "t"))
+    described = bare.select(F.col("id").alias("id", metadata={"comment": "made up"}))
+    assert silver.write_silver(described, str(tmp_path / "u")).schema["id"].metadata == {"comment": "made up"}
+    assert silver.read_table_at(spark, str(tmp_path / "t")).schema["id"].metadata == {}
+
+
+def test_whole_run_reports_rows_and_repeats(spark, small_dir):
+    first = {r.silver_table: r.rows for r in landing_jobs.bronze_to_silver_run(spark, small_dir).collect()}
+    assert set(first) == {"crimes", "listings", "comments"} and all(n > 0 for n in first.values())
+    assert first == {r.silver_table: r.rows for r in landing_jobs.bronze_to_silver_run(spark, small_dir).collect()}
+
+
 def test_compacted_write_file_count(spark, small_dir):
     rows = [r.file_rows for r in silver.silver_compacted_write(spark, small_dir).collect()]
     n = silver.build_silver_crimes(feeds.crime_reports(spark, small_dir), feeds.street_segments(spark, small_dir)).count()
@@ -166,7 +182,8 @@ def test_clean_review_text_brute_force(spark, odd_dir):
     def clean(s):
         if s is None:
             return None
-        s = re.sub(r"(?i)<br\s*/?>", " ", s)
+        for tag in ("<br>", "<br/>", "<br />"):
+            s = re.sub(re.escape(tag), " ", s, flags=re.IGNORECASE)
         s = re.sub(r"[\r\n]", " ", s)
         s = re.sub(r"\s+", " ", s).strip(" ")
         return s or None
