@@ -191,3 +191,14 @@ def test_clean_review_text_brute_force(spark, odd_dir):
     want = sorted(((i, clean(c), len(clean(c).split(" ")) if clean(c) else 0) for i, c in raw), key=repr)
     got = sorted((tuple(r) for r in reviews.clean_review_text(spark, odd_dir).collect()), key=repr)
     assert got == want
+
+
+def test_crime_trend_from_silver_rows(spark, small_dir):
+    rows = silver.build_silver_crimes(feeds.crime_reports(spark, small_dir), feeds.street_segments(spark, small_dir))
+    times = {}
+    for r in rows.where("occur_timestamp IS NOT NULL").select("zip_code", "occur_timestamp").collect():
+        times.setdefault((r.zip_code, r.occur_timestamp.year), []).append(r.occur_timestamp)
+    gap = {k: (max(t) - min(t)).total_seconds() / 86400 / (len(t) - 1) for k, t in times.items() if len(t) > 1}
+    got = {(r.zip_code, r.year): r.change_days for r in zip_reports.zip_crime_trend(spark, small_dir).collect()}
+    assert set(got) == {(z, y) for z, y in gap if (z, y - 1) in gap}
+    assert all(abs(got[z, y] - (gap[z, y] - gap[z, y - 1])) < 1e-5 for z, y in got)
