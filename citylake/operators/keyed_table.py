@@ -1,0 +1,80 @@
+"""A stored table with one row per key, kept current as batches arrive.
+
+Rows lie in a fixed number of parts, by a hash of their key. A merge writes new
+versions of the parts that its batch touches and leaves the others alone. A log
+record, written last, makes them current, so a merge that stops halfway changes
+nothing and can be run again. Earlier versions stay readable in the folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from citylake.operators.joins import materialize
+from citylake.operators.merge import latest_per_key
+from citylake.sources.sinks import write_table
+
+LOG = "number long, version string, parts array<string>"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``, without rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class KeyedTable:
+    """The table below ``path``. Of several rows of a key, the one with the
+    largest ``order`` columns counts, whatever order they arrive in."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, order: Sequence[str], parts: int = 64):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.key, self.order, self.parts = key, list(order), parts
+
+    def _newest(self) -> tuple[int, list[str]]:
+        log = read_if_present(self.spark, f"{self.path}/log", LOG, "json")
+        last = log.orderBy(F.desc("number")).limit(1).collect()
+        return (last[0].number, last[0].parts) if last else (0, [""] * self.parts)
+
+    def _rows(self, versions: list[str]) -> DataFrame:
+        stored = StructType([*self.schema.fields]).add("version", "string").add("part", "integer")
+        rows = read_if_present(self.spark, f"{self.path}/rows", stored)
+        return rows.where(F.col("version") == F.element_at(F.lit(versions), F.col("part") + 1)).drop("version")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(self._newest()[1]).drop("part")
+
+    def merged_batches(self) -> DataFrame:
+        """``batch_id`` of every batch that was merged."""
+        done = read_if_present(self.spark, f"{self.path}/log", LOG, "json").select("version")
+        ids = read_if_present(self.spark, f"{self.path}/batches", "batch_id long, version string")
+        return ids.join(done, "version", "left_semi").select("batch_id")
+
+    def merge(self, rows: DataFrame, batches: DataFrame) -> None:
+        """Insert new keys and replace known ones. ``batches`` (``batch_id``)
+        names what ``rows`` came from, for :meth:`merged_batches`."""
+        number, versions = self._newest()
+        if len(versions) != self.parts:
+            raise ValueError(f"the table has {len(versions)} parts, not {self.parts}")
+        part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+        new = materialize(latest_per_key(rows.select(*self.schema.names), [self.key], self.order).withColumn("part", part))
+        touched = [r.part for r in new.select("part").distinct().collect()]  # at most ``parts``
+        version = uuid.uuid4().hex
+        old = self._rows(versions).where(F.col("part").isin(touched))
+        both = latest_per_key(old.unionByName(new), [self.key], self.order)
+        first = [self.key, *(c for c in both.columns if c != self.key)]
+        write_table(both.select(*first), f"{self.path}/rows/version={version}", partition_by=["part"])
+        write_table(batches.select("batch_id"), f"{self.path}/batches/version={version}")
+        now = [version if p in touched else v for p, v in enumerate(versions)]
+        self.spark.createDataFrame([(number + 1, version, now)], LOG).coalesce(1).write.mode("append").json(f"{self.path}/log")

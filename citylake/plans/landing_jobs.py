@@ -13,20 +13,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from citylake.functions.parsing import is_integer_text
+from citylake.operators.joins import materialize
+from citylake.operators.keyed_table import KeyedTable
 from citylake.operators.merge import latest_per_key, null_safe_diff, upsert, version_history
+from citylake.operators.recurrence import mean_gap_by_key
 from citylake.plans import silver
 from citylake.session import new_work_path
 from citylake.sources import feeds
 from citylake.sources.bronze import read_bronze_csv, write_bronze_csv
 from citylake.sources.feeds import CRIME_COLUMNS, FEED_COLUMNS, LISTING_COLUMNS, REVIEW_COLUMNS
-from citylake.sources.landing import audit_landing, check_statuses, parse_landing
+from citylake.sources.landing import audit_landing, check_statuses, parse_landing, record_schema, rejected_files
 from citylake.sources.sinks import read_table_at, write_table
 
 FILE_ORDER = ("fetched_at", "fetch_id")
@@ -85,9 +88,52 @@ def merged_crimes(landing: DataFrame) -> DataFrame:
     return best.select(*CRIME_COLUMNS, "fetch_id")
 
 
+def merge_exports(spark: SparkSession, landing: DataFrame, dataset: str, key: str, path: str,
+                  usable: Column | None = None) -> DataFrame:
+    """Merge the accepted ``dataset`` files that are new since the last call into
+    the table kept below ``path``, one row per ``key``; return the whole table.
+
+    Later files replace earlier versions, also when they arrive out of order.
+    ``path``/rejected reports this call's rejected files. Records for which
+    ``usable`` is false go to ``path``/quarantine and are never merged.
+    """
+    schema = record_schema(dataset)
+    schema["fetched_at"].dataType = TimestampNTZType()
+    table = KeyedTable(spark, f"{path}/table", schema, key, RECORD_ORDER)
+    merged = table.merged_batches().withColumnRenamed("batch_id", "fetch_id")
+    new = landing.where(F.col("dataset") == dataset).join(merged, "fetch_id", "left_anti")
+    audit = materialize(audit_landing(new))
+    write_table(rejected_files(audit), f"{path}/rejected")
+    accepted = audit.where("accepted").select(F.col("fetch_id").alias("batch_id"))
+    if accepted.isEmpty():
+        return table.read()
+    records = parse_landing(new, dataset, audit)
+    if usable is not None:
+        records = materialize(records)
+        records.where(~usable).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "fetch_id").parquet(f"{path}/quarantine")
+        records = records.where(usable)
+    table.merge(records, accepted)
+    return table.read()
+
+
 def upsert_crimes_from_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the weekly crime exports into one table keyed by dr_no."""
-    return merged_crimes(feeds.landing_files(spark, data_dir))
+    table = merge_exports(spark, feeds.landing_files(spark, data_dir), "crimes", "dr_no", new_work_path(spark, "crimes"))
+    return table.select(*CRIME_COLUMNS, "fetch_id")
+
+
+def published_mtbc_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime export and ZIP code, the reports and mean days between crimes
+    that a run on this export alone would have published."""
+    records = parse_landing(feeds.landing_files(spark, data_dir), "crimes")
+    run = ["fetch_id", "fetched_at"]
+    kept = materialize(silver.crimes_with_zip(records, feeds.street_segments(spark, data_dir), also=run))
+    reports = kept.select(*run, "zip_code", "id_crime").distinct().groupBy(*run, "zip_code").agg(
+        F.count(F.lit(1)).alias("reports"))
+    gaps = mean_gap_by_key(kept, ["fetch_id", "zip_code"], "occur_timestamp", copies="_copies")
+    return reports.join(gaps, ["fetch_id", "zip_code"], "left").select(
+        "fetch_id", "zip_code", "fetched_at", "reports", "mtbc_in_days")
 
 
 def _read_progress(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
@@ -179,22 +225,12 @@ def listing_scd_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_at(spark, path, hist.schema)
 
 
-def review_merge(landing: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Merge the accepted review exports by review id (later file, then later
-    record wins); records whose id or listing_id is not integer text are
-    written to ``quarantine_path`` and never merged."""
-    recs = parse_landing(landing, "reviews")
-    good = is_integer_text("id") & is_integer_text("listing_id")
-    if quarantine_path:
-        write_table(recs.where(~good), quarantine_path)
-    best = latest_per_key(recs.where(good), ["id"], list(RECORD_ORDER))
-    return best.select(*REVIEW_COLUMNS)
-
-
 def append_reviews_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per review id over all review exports; broken records go to a
-    quarantine table."""
-    return review_merge(feeds.landing_files(spark, data_dir), new_work_path(spark, "reviews-quarantine"))
+    """One row per review id over all review exports; records whose id or
+    listing_id is not integer text go to a quarantine table."""
+    table = merge_exports(spark, feeds.landing_files(spark, data_dir), "reviews", "id", new_work_path(spark, "reviews"),
+                          is_integer_text("id") & is_integer_text("listing_id"))
+    return table.select(*REVIEW_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

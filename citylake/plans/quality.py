@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from citylake.functions.parsing import (
     INTEGER_TEXT,
     NA_TOKENS,
     PLAIN_DECIMAL,
+    na_to_null,
     parse_price,
     plain_decimal,
     whole_date,
@@ -63,6 +67,43 @@ def feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def type_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """``df`` with every column cast to its type in ``types`` ('bigint', 'double'
+    or 'string'); NA tokens are NULL."""
+    return df.select(*[na_to_null(c).cast(types[c]).alias(c) for c in df.columns])
+
+
+def summarize_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: type, non-NULL and distinct values, and the extremes
+    of numeric columns as doubles."""
+    def text(f):  # adding 0.0 makes one value of 0 and -0
+        return (F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name)).cast("string")
+
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), text(f).alias("value"))
+        for f in df.schema.fields]))
+    values = df.select(cells.alias("c")).select("c.*").groupBy("column_name", "data_type", "value").count()
+    known, number = F.col("value").isNotNull(), F.when(F.col("data_type") != "string", F.col("value").try_cast("double"))
+    return values.groupBy("column_name", "data_type").agg(
+        F.coalesce(F.sum(F.when(known, F.col("count"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"), F.min(number).alias("smallest"), F.max(number).alias("largest"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def typed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three raw feeds with the types that their values allow and
+    describe the columns of the stored tables."""
+    types: dict[str, dict[str, str]] = {}
+    for r in feed_column_types(spark, data_dir).collect():  # one row per column
+        types.setdefault(r.table_name, {})[r.column_name] = r.inferred_type
+    out = []
+    for name, of in types.items():
+        path = new_work_path(spark, f"typed-{name}")
+        write_table(type_columns(feeds.read_table(spark, data_dir, name), of), path)
+        out.append(summarize_columns(read_table_at(spark, path), name))
+    return reduce(DataFrame.unionByName, out)
+
+
 LISTING_INT_COLUMNS = ("id", "host_id")
 LISTING_INT32_COLUMNS = (
     "minimum_nights", "number_of_reviews", "calculated_host_listings_count", "availability_365", "number_of_reviews_ltm")

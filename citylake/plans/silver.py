@@ -13,6 +13,9 @@ through a size-checked, skew-aware lookup join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -74,9 +77,10 @@ def geocode_lookup(points: DataFrame, segments: DataFrame, radius_m: float = 400
 
 
 def crimes_with_zip(crimes: DataFrame, segments: DataFrame, radius_m: float = 400.0,
-                    time_col=occurrence_time) -> DataFrame:
+                    time_col=occurrence_time, also: Sequence[str] = ()) -> DataFrame:
     """Crime rows that name a victim sex, with address and ZIP, before the
-    time-between step. Exact copies are collapsed into ``_copies``."""
+    time-between step. Exact copies are collapsed into ``_copies``. Columns
+    named in ``also`` are carried along."""
     lat, lon = valid_point("lat", "lon")
     rows = crimes.select(
         F.col("dr_no").alias("id_crime"),
@@ -89,6 +93,7 @@ def crimes_with_zip(crimes: DataFrame, segments: DataFrame, radius_m: float = 40
         time_col("date_occ", "time_occ").alias("occur_timestamp"),
         lat.alias("_lat"),
         lon.alias("_lon"),
+        *also,
     ).where(F.col("vict_sex").isNotNull() & (F.col("vict_sex") != "None"))
     rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     geo = geocode_lookup(rows, segments, radius_m).withColumnRenamed("address", "crime_address")
@@ -213,6 +218,21 @@ def silver_crimes_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy("zip_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def silver_storage_formats(spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "orc")) -> DataFrame:
+    """Write the three silver tables in each of ``formats`` and count the rows
+    and non-NULL values that are read back."""
+    tables = {"listings": silver_listings(spark, data_dir), "crimes": silver_crimes(spark, data_dir),
+              "comments": silver_comments(spark, data_dir)}
+    counts = []
+    for fmt in formats:
+        for name, df in tables.items():
+            back = write_silver(df, new_work_path(spark, f"silver-{name}-{fmt}"), fmt)
+            filled = sum((F.count(c) for c in back.columns), F.lit(0))
+            counts.append(back.agg(F.count(F.lit(1)).alias("rows"), filled.alias("filled")).select(
+                F.lit(fmt).alias("storage_format"), F.lit(name).alias("silver_table"), "rows", "filled"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def silver_compacted_write(spark: SparkSession, data_dir: str, num_files: int = 4) -> DataFrame:
     """Write silver crimes as ``num_files`` data files and report the rows held
     by each file, read back through the file metadata column."""

@@ -86,7 +86,7 @@ def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for fid, ds, st, body in zip(pdf["fetch_id"], pdf["dataset"], pdf["http_status"], pdf["content"]):
-            ok, reason, n, gz = _judge(ds, int(st), body)
+            ok, reason, n, gz = _judge(ds, int(st), body or b"")
             out.append((int(fid), gz, ok, reason, n))
         yield pd.DataFrame(out, columns=[f.name for f in AUDIT_SCHEMA.fields]).astype({"records": "Int64"})
 
