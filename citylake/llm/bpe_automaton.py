@@ -27,8 +27,18 @@ from pyspark.sql import functions as F
 from citylake.llm.vocabulary import Vocabulary, read_vocabulary, vocabulary_text
 
 # Words and arcs kept per Python worker; a full memory is emptied and refills.
-KNOWN_WORDS = 1 << 19
-KNOWN_ARCS = 1 << 20
+KNOWN_WORDS = 1 << 18
+KNOWN_ARCS = 1 << 18
+
+
+def arc_labels(vocabulary: Vocabulary) -> list[bytes]:
+    """The bytes of every token by its id; decoding needs nothing else."""
+    return [vocabulary.pieces.get(i, b"") for i in range(max(vocabulary.pieces) + 1)]
+
+
+def join_labels(labels: list[bytes], ids: bytes) -> str:
+    """The labels of the arcs that ``ids`` name, joined; broken UTF-8 becomes U+FFFD."""
+    return b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 class TokenAutomaton:
@@ -38,7 +48,7 @@ class TokenAutomaton:
         self._split = vocabulary.split
         self._special = {i: pack("<I", i) for i in vocabulary.special.values()}
         self._known: dict[str | int, bytes] = dict(self._special)
-        self.labels = [vocabulary.pieces.get(i, b"") for i in range(max(vocabulary.pieces) + 1)]
+        self.labels = arc_labels(vocabulary)
         self._born = {i: -1 for i in vocabulary.byte_ids}
         self._parts: dict[int, tuple[int, int]] = {}
         self._gone: dict[tuple[int, int], int] = {}
@@ -140,8 +150,8 @@ class TokenAutomaton:
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
-        """The labels of the arcs that ``ids`` name, joined; broken UTF-8 becomes U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        """See :func:`join_labels`."""
+        return join_labels(self.labels, ids)
 
 
 @lru_cache(maxsize=2)
@@ -149,6 +159,11 @@ def _automaton(content: str) -> TokenAutomaton:
     return TokenAutomaton(read_vocabulary(content))
 
 
+@lru_cache(maxsize=2)
+def _labels(content: str) -> list[bytes]:
+    return arc_labels(read_vocabulary(content))
+
+
 def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (binary, 4 little-endian bytes per id) and ``n_tokens``.
 
@@ -173,8 +188,8 @@ def decode_tokens(coded: DataFrame, vocabulary_path: str, to: str = "decoded") -
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = _automaton(content.value)
+        labels = _labels(content.value)
         for ids in batches:
-            yield pd.Series([automaton.decode(i) if i else "" for i in ids], dtype=object)
+            yield pd.Series([join_labels(labels, i) if i else "" for i in ids], dtype=object)
 
     return coded.withColumn(to, decode(F.col("token_ids")))
