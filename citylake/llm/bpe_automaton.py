@@ -15,7 +15,7 @@ transition table is filled in when a text first needs it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from citylake.llm.vocabulary import Vocabulary, read_vocabulary, vocabulary_text
 
-# Words and arcs kept per Python worker; a full memory is emptied and refills.
+# Words and arcs kept per Python worker, to bound its memory.
 KNOWN_WORDS = 1 << 18
-KNOWN_ARCS = 1 << 18
+KNOWN_ARCS = 1 << 19
+# A pair of tokens (p, t) is one number, p << PAIR_BITS | t.
+PAIR_BITS = 32
 
 
 def arc_labels(vocabulary: Vocabulary) -> list[bytes]:
@@ -41,113 +43,140 @@ def join_labels(labels: list[bytes], ids: bytes) -> str:
     return b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+class WordMemory(dict):
+    """Encodings by word, made by ``encode`` when first asked for.
+
+    At most ``size`` words are kept. When half of them are new, those not used
+    since the last such moment go, so frequent words stay.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], size: int):
+        super().__init__()
+        self._encode, self._half, self._older = encode, size // 2, {}
+
+    def __missing__(self, word: str | int) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(self) >= self._half:
+            self._older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class TokenAutomaton:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._split = vocabulary.split
-        self._special = {i: pack("<I", i) for i in vocabulary.special.values()}
-        self._known: dict[str | int, bytes] = dict(self._special)
+        self._known = WordMemory(self._word_ids, KNOWN_WORDS)
         self.labels = arc_labels(vocabulary)
-        self._born = {i: -1 for i in vocabulary.byte_ids}
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._gone: dict[tuple[int, int], int] = {}
-        self._arcs: dict[tuple[int, int], bool] = {}
+        self._size = [len(x) for x in self.labels]
+        n = len(self.labels)
+        # By token: the merge that makes it (-1 for bytes, None before it exists) and its two parts.
+        self._born: list[int | None] = [None] * n
+        self._left, self._right = [-1] * n, [-1] * n
+        self._gone: dict[int, int] = {}
+        self._arcs: dict[int, bool] = {}
+        for t in vocabulary.byte_ids:
+            self._born[t] = -1
         live = set(vocabulary.byte_ids)
         for step, (u, v, w) in enumerate(vocabulary.merges):
-            if w in self._born:
+            if self._born[w] is not None:
                 raise ValueError("two merges make the same token; their automaton is not deterministic")
             if u in live and v in live and self._arc(u, v, step):
                 live.add(w)
-            self._born[w], self._parts[w], self._gone[u, v] = step, (u, v), step
+            self._born[w], self._left[w], self._right[w], self._gone[u << PAIR_BITS | v] = step, u, v, step
+        self._steps = len(vocabulary.merges)
         # Spelling table: from a node, a byte leads to the next node; some nodes end a token.
+        # Tokens enter by rank, so that the nodes of frequent ones lie together in memory.
         self._next: dict[int, int] = {}
         self._token = [-1]
-        for t in live:
+        for t in sorted(live, key=self._born.__getitem__):
             node = 0
             for b in self.labels[t]:
-                key = node << 8 | b
-                node = self._next.get(key, 0)
-                if not node:
-                    node = self._next[key] = len(self._token)
+                node = self._next.setdefault(node << 8 | b, len(self._token))
+                if node == len(self._token):
                     self._token.append(-1)
             self._token[node] = t
+        # By token: the longest other token that it begins with.
+        self._shorter = [-1] * n
+        for t in live:
+            self._shorter[t] = self._longest(self.labels[t][:-1], 0)
 
     def _arc(self, p: int, t: int, steps: int) -> bool:
         """Whether ``t`` can follow ``p`` once the first ``steps`` gadgets are in place."""
-        born, parts, gone = self._born, self._parts, self._gone
+        born, left, right, gone = self._born, self._left, self._right, self._gone.get
         while True:
-            if gone.get((p, t), steps) < steps:
+            if gone(p << PAIR_BITS | t, steps) < steps:
                 return False
             at_p, at_t = born[p], born[t]
             if at_t > at_p:
-                steps, t = min(steps, at_t + 1), parts[t][0]
+                if at_t < steps:
+                    steps = at_t + 1
+                t = left[t]
             elif at_p >= 0:
-                steps, p = min(steps, at_p), parts[p][1]
+                if at_p < steps:
+                    steps = at_p
+                p = right[p]
             else:
                 return True
 
     def follows(self, p: int, t: int) -> bool:
         """The finished automaton's arc from ``p`` to ``t``."""
-        found = self._arcs.get((p, t))
+        pair = p << PAIR_BITS | t
+        found = self._arcs.get(pair)
         if found is None:
             if len(self._arcs) >= KNOWN_ARCS:
                 self._arcs.clear()
-            found = self._arcs[p, t] = self._arc(p, t, len(self._born))
+            found = self._arcs[pair] = self._arc(p, t, self._steps)
         return found
 
-    def _choices(self, word: bytes, at: int) -> list[tuple[int, int]]:
-        """Tokens that begin at ``at``, shortest first, with their ends."""
-        step, token, node, found = self._next.get, self._token, 0, []
-        for end in range(at, len(word)):
-            node = step(node << 8 | word[end], 0)
-            if not node:
+    def _longest(self, word: bytes, at: int) -> int:
+        """The longest token that begins at ``at``."""
+        step, token, node, found = self._next.get, self._token, 0, -1
+        for b in word[at:]:
+            node = step(node << 8 | b)
+            if node is None:
                 break
             if token[node] >= 0:
-                found.append((end + 1, token[node]))
+                found = token[node]
         return found
 
     def encode_word(self, word: bytes) -> list[int]:
-        """Follow the arcs to the end of ``word``.
+        """Follow the arcs to the end of ``word``, long tokens first.
 
         Each place that a path reaches is reached in one state only, so a place
         left without success is never tried again.
         """
-        n, path, seen = len(word), [], {0}
-        todo = [self._choices(word, 0)]
+        size, shorter, known = self._size, self._shorter, self._arcs.get
+        n, path, seen, before = len(word), [], {0}, -1
+        at, t = 0, self._longest(word, 0)
         while True:
-            choices = todo[-1]
-            while choices:
-                end, t = choices.pop()
-                if end not in seen and (not path or self.follows(path[-1], t)):
-                    path.append(t)
-                    if end == n:
-                        return path
-                    seen.add(end)
-                    todo.append(self._choices(word, end))
-                    break
-            else:
-                todo.pop()
-                path.pop()
+            end = at + size[t]
+            if end not in seen and (before < 0 or known(before << PAIR_BITS | t) or self.follows(before, t)):
+                path.append(t)
+                if end == n:
+                    return path
+                seen.add(end)
+                at, before, t = end, t, self._longest(word, end)
+                continue
+            t = shorter[t]
+            while t < 0:
+                t = path.pop()
+                at -= size[t]
+                before = path[-1] if path else -1
+                t = shorter[t]
+
+    def _word_ids(self, word: str | int) -> bytes:
+        """Ids of a word, or of a special string that the splitter has replaced by its id."""
+        path = [word] if isinstance(word, int) else self.encode_word(word.encode())
+        return pack(f"<{len(path)}I", *path)
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words, known = self._split(text), self._known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        out = []
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                    known.update(self._special)
-                path = self.encode_word(w.encode())
-                ids = known[w] = pack(f"<{len(path)}I", *path)
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self._known.__getitem__, self._split(text)))
 
     def decode(self, ids: bytes) -> str:
         """See :func:`join_labels`."""
