@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.session import stored
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -13,7 +15,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the same (orderable) type. Each round takes the smallest label among a
     node and its neighbours, then jumps every label to its own label (pointer
     jumping), which halves path lengths, so rounds grow with the logarithm of
-    the component diameter, and they go on until no label changes. Labels are checkpointed every round to keep the
+    the component diameter, and they go on until no label changes. Labels are stored every round to keep the
     lineage short. Returns ``node, component``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -25,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.least("component", F.coalesce("_nb", F.col("component"))).alias("component"))
         jumped = step.alias("a").join(step.alias("b"), F.col("a.component") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"), F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component"))).alias("component"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = stored(jumped, "labels")
         changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = jumped

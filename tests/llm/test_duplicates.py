@@ -45,6 +45,27 @@ def test_near_duplicate_classes(spark):
     assert {r.doc_id for r in kept.collect()} == {find(k) for k in sets} | {None}
 
 
+def test_edited_copies_without_their_source(spark):
+    rng = random.Random(6)
+    source, texts = words(rng, 100), []
+    for _ in range(400):
+        copy = list(source)
+        for at in rng.sample(range(100), 2):
+            copy[at] = words(rng, 1)[0]
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_duplicates.inverse_frequencies(docs)
+    sets = [(h, near_duplicates.weights(h, n, idf)) for h, n in map(near_duplicates.shingles, texts)]
+    smallest = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if smallest[a] != smallest[b] and near_duplicates.weighted_jaccard(sets[a], sets[b]) >= 0.8:
+                x, y = sorted((smallest[a], smallest[b]))
+                smallest = [x if c == y else c for c in smallest]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(smallest))
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_classes(none).count() == 0
