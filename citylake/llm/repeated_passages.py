@@ -24,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,15 +35,22 @@ NAME = 16
 COUNT_BITS = 18
 # Documents are read in pieces of at most this many bytes.
 PIECE = 1 << 20
-# Bytes of regions that one task sorts at a time.
+# Bytes of text whose regions are packed together.
+PACK = 12 << 20
+# Bytes of regions in a bucket, about.
 BUCKET = 24 << 20
 COVER = 8
 
-COUNTS = "part int, counts binary"
-REGIONS = ("bucket long, id array<long>, twin array<long>, begin array<long>, windows array<int>, "
-           "named array<int>, sizes array<int>, text binary")
-SPANS = "id long, twin long, begin long, end long"
+COUNTS = "part int, task int, counts binary"
+REGIONS = "bucket long, facts binary, text binary"
+SPANS = "id long, twin int, begin long, end long"
+# What a region carries: its document, where its first string begins, how many there
+# are, and where the bytes that name it lie, or that it is a known repeat.
+FACTS = ["id", "twin", "begin", "windows", "named"]
+KNOWN = -1
 _PARTS = 16
+# Tables of counts that one task adds up.
+_ADDED = 128
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,12 +101,23 @@ def count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for raw, *_ in pieces(batch, 0):
             total += np.bincount((names(raw) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
     yield pa.RecordBatch.from_pydict({
-        "part": pa.array(range(_PARTS), pa.int32()), "counts": [c.tobytes() for c in np.split(total, _PARTS)]})
+        "part": pa.array(range(_PARTS), pa.int32()), "task": pa.array([TaskContext.get().partitionId()] * _PARTS, pa.int32()),
+        "counts": [c.tobytes() for c in np.split(total, _PARTS)]})
 
 
 def add_counts(key: tuple, table: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table.column("counts"))
-    return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
+    part, task = (pa.array([k.as_py()], pa.int32()) for k in key)
+    return pa.table({"part": part, "task": task, "counts": [total.tobytes()]})
+
+
+def corpus_counts(texts: DataFrame) -> np.ndarray:
+    """The counts of all partitions; tables of fixed size, added in three steps."""
+    counts = texts.mapInArrow(count_names, COUNTS)
+    for _ in range(3):
+        counts = counts.groupBy("part", F.floor(F.col("task") / _ADDED).cast("int").alias("task")).applyInArrow(add_counts, COUNTS)
+    found = counts.groupBy("part").applyInArrow(lambda key, table: add_counts((*key, key[0]), table), COUNTS).orderBy("part").collect()
+    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in found] or [np.zeros(1 << COUNT_BITS, np.int64)])
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:
@@ -155,65 +174,60 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def cut_regions(batches: Iterator[pa.RecordBatch], common: np.ndarray, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Regions of all texts, packed by bucket. Those that a batch holds already are found repeats: they go without text."""
+    """Regions of all texts, packed by bucket."""
     base = 0x2545F4914F6CDD1D
     powers, inverse = (_powers(b, PIECE + length) for b in (base, pow(base, -1, 1 << 64)))
     for batch in batches:
         ids, twins = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "twin"))
-        found, texts = [], []
+        found, texts, size = [], [], 0
         for raw, begins, rows, starts in pieces(batch, length - 1):
             first, windows, place, name = regions(raw, begins, common, length)
             part = np.searchsorted(begins, first, "right") - 1
-            sizes = windows + length - 1
-            mark = region_hashes(raw, first, sizes, powers, inverse) ^ name ^ windows.astype(np.uint64)
-            found.append((ids[rows[part]], twins[rows[part]], first - begins[part] + starts[part], windows, place - first, sizes, name, mark))
-            texts.append((raw, first))
-        if not found:
-            continue
-        id_, twin, begin, windows, named, sizes, name, mark = (np.concatenate(c) for c in zip(*found))
-        _, original, which = np.unique(mark, return_index=True, return_inverse=True)
-        own = np.zeros(len(mark), bool)
-        own[original] = True
-        earlier = original[which]
-        same = (id_ == id_[earlier]) & (twin == twin[earlier]) & (begin == begin[earlier])
-        again = np.flatnonzero(~own & ~same)
-        # Neighbouring repeats of one text are one span.
-        joins = np.r_[False, (np.diff(again) == 1) & (id_[again][1:] == id_[again][:-1]) & (twin[again][1:] == twin[again][:-1])
-                      & (begin[again][1:] == (begin + windows)[again][:-1])] if len(again) else np.zeros(0, bool)
-        heads = np.flatnonzero(~joins)
-        last = np.r_[heads[1:], len(again)] - 1
-        spans = again[heads]
-        span_windows = (begin + windows)[again[last]] - begin[spans] if len(spans) else np.zeros(0, np.int64)
-
-        kept = np.flatnonzero(own)
-        home = (name[kept] % np.uint64(buckets)).astype(np.int64)
-        # Repeats need no company, so they are dealt out evenly.
-        away = ((id_[spans] + begin[spans]) % buckets).astype(np.int64)
-        bucket = np.r_[home, away]
-        order = np.argsort(bucket, kind="stable")
-        which = np.r_[kept, spans][order]
-        sent = np.r_[sizes[kept], np.zeros(len(spans), np.int64)][order]
-        count = np.r_[windows[kept], span_windows][order]
-        bucket = bucket[order]
-        cuts = np.r_[np.flatnonzero(np.r_[True, np.diff(bucket) != 0]), len(bucket)] if len(bucket) else np.zeros(1, np.int64)
-
-        del found
-        blobs = _texts_by_bucket(texts, which, sent, cuts)
-        as_lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(bucket[cuts[:-1]], pa.int64()), as_lists(id_[which], pa.int64()), as_lists(twin[which], pa.int64()),
-            as_lists(begin[which], pa.int64()), as_lists(count, pa.int32()), as_lists(named[which], pa.int32()),
-            as_lists(sent, pa.int32()), pa.array(blobs, pa.binary())],
-            ["bucket", "id", "twin", "begin", "windows", "named", "sizes", "text"])
-
-
-def _texts_by_bucket(texts: list, which: np.ndarray, sizes: np.ndarray, cuts: np.ndarray) -> list[bytes]:
-    """The regions' texts of each bucket, compressed."""
-    whole = np.concatenate([raw for raw, _ in texts])
-    shifts = np.cumsum([0] + [len(raw) for raw, _ in texts])
-    first = np.concatenate([f + s for (_, f), s in zip(texts, shifts)])
-    codec = pa.Codec("zstd", 1)
-    return [codec.compress(slices(whole, first[which[a:b]], sizes[a:b]).tobytes(), asbytes=True) for a, b in zip(cuts, cuts[1:])]
+            mark = region_hashes(raw, first, windows + length - 1, powers, inverse) ^ name ^ windows.astype(np.uint64)
+            found.append((ids[rows[part]], twins[rows[part]], first - begins[part] + starts[part], windows, place - first, name, mark, first + size))
+            texts.append(raw)
+            size += len(raw)
+            if size > PACK:
+                yield pack_regions(found, texts, length, buckets)
+                found, texts, size = [], [], 0
+        if found:
+            yield pack_regions(found, texts, length, buckets)
+
+
+def pack_regions(found: list[tuple], texts: list[np.ndarray], length: int, buckets: int) -> pa.RecordBatch:
+    """One row per bucket. Regions that occur before in the same texts are known repeats and travel without text."""
+    id_, twin, begin, windows, named, name, mark, at = (np.concatenate(c) for c in zip(*found))
+    raw = np.concatenate(texts)
+    _, original, which = np.unique(mark, return_index=True, return_inverse=True)
+    earlier = original[which]
+    # A repeated row is no repeat of itself.
+    again = np.flatnonzero((id_ != id_[earlier]) | (twin != twin[earlier]) | (begin != begin[earlier]))
+    # Neighbouring repeats of one text are one span.
+    before, after = again[:-1], again[1:]
+    joined = (after == before + 1) & (id_[after] == id_[before]) & (twin[after] == twin[before]) & (begin[after] == (begin + windows)[before])
+    heads = np.flatnonzero(np.r_[True, ~joined][:len(again)])
+    spans, last = again[heads], again[np.r_[heads[1:], len(again)] - 1] if len(again) else again
+
+    # Known repeats need no company, so they are dealt out evenly.
+    bucket = np.r_[(name[original] % np.uint64(buckets)).astype(np.int64), (id_[spans] + begin[spans]) % buckets]
+    count = np.r_[windows[original], (begin + windows)[last] - begin[spans]]
+    named = np.r_[named[original], np.full(len(spans), KNOWN)]
+    which = np.r_[original, spans]
+    order = np.lexsort((which, bucket))
+    bucket, count, named, which = bucket[order], count[order], named[order], which[order]
+    cuts = np.r_[np.flatnonzero(np.r_[True, np.diff(bucket) != 0][:len(bucket)]), len(bucket)]
+    facts = pa.RecordBatch.from_arrays(
+        [pa.array(id_[which]), pa.array(twin[which]), pa.array(begin[which]), pa.array(count, pa.int32()), pa.array(named, pa.int32())], FACTS)
+    rows = {"bucket": bucket[cuts[:-1]], "facts": [], "text": []}
+    codec = pa.Codec("zstd", 3)
+    for a, b in zip(cuts, cuts[1:]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, facts.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
+            stream.write_batch(facts.slice(a, b - a))
+        rows["facts"].append(sink.getvalue().to_pybytes())
+        new = named[a:b] != KNOWN
+        rows["text"].append(codec.compress(slices(raw, at[which[a:b]][new], count[a:b][new] + length - 1).tobytes(), asbytes=True))
+    return pa.RecordBatch.from_pydict(rows, pa.schema([("bucket", pa.int64()), ("facts", pa.binary()), ("text", pa.binary())]))
 
 
 def rank_cover(cells: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -278,20 +292,20 @@ def repeated_strings(text: np.ndarray, sizes: np.ndarray, windows: np.ndarray, n
 
 def search_bucket(table: pa.Table, length: int) -> pa.Table:
     """The repeated spans of one bucket of regions."""
-    column = lambda c: np.concatenate([x.values.to_numpy() for x in table.column(c)] or [np.zeros(0, np.int64)])
-    id_, twin, begin, windows, named, sizes = (column(c).astype(np.int64) for c in ("id", "twin", "begin", "windows", "named", "sizes"))
-    known = sizes == 0
-    spans = [(id_[known], twin[known], begin[known], begin[known] + windows[known] + length - 1)]
-    id_, twin, begin, windows, named, sizes = (c[~known] for c in (id_, twin, begin, windows, named, sizes))
-    codec = pa.Codec("zstd")
-    parts = []
-    for text, lengths in zip(table.column("text"), table.column("sizes")):
-        n = int(lengths.values.to_numpy().sum())
-        if n:
-            parts.append(np.frombuffer(codec.decompress(text.as_buffer(), n), np.uint8))
-    if parts:
-        raw = np.concatenate(parts)
-        del parts
+    codec, facts, texts = pa.Codec("zstd"), [], []
+    for packed, text in zip(table.column("facts"), table.column("text")):
+        some = pa.ipc.open_stream(packed.as_buffer()).read_all()
+        facts.append([some.column(c).to_numpy().astype(np.int64) for c in FACTS])
+        *_, windows, named = facts[-1]
+        size = int((windows[named != KNOWN] + length - 1).sum())
+        texts.append(np.frombuffer(codec.decompress(text.as_buffer(), size), np.uint8) if size else np.zeros(0, np.uint8))
+    id_, twin, begin, windows, named = (np.concatenate(c) for c in zip(*facts))
+    known = named == KNOWN
+    spans = [(id_[known], twin[known], begin[known], (begin + windows)[known] + length - 1)]
+    id_, twin, begin, windows, named = (c[~known] for c in (id_, twin, begin, windows, named))
+    if len(id_):
+        raw, sizes = np.concatenate(texts), windows + length - 1
+        del facts, texts
         first = np.cumsum(sizes) - sizes
         eight = words_at(raw)
         name = eight[first + named] * _ODD ^ eight[first + named + 8]
@@ -317,7 +331,8 @@ def search_bucket(table: pa.Table, length: int) -> pa.Table:
                     slices(raw, first[some], sizes[some]), sizes[some], windows[some], named[some], order[a:b], length)
                 region = some[region]
                 spans.append((id_[region], twin[region], begin[region] + offset, begin[region] + offset + count + length - 1))
-    return pa.table(dict(zip(("id", "twin", "begin", "end"), (pa.array(np.concatenate(c), pa.int64()) for c in zip(*spans)))))
+    kinds = {"id": pa.int64(), "twin": pa.int32(), "begin": pa.int64(), "end": pa.int64()}
+    return pa.table({k: pa.array(np.concatenate(c), kind) for (k, kind), c in zip(kinds.items(), zip(*spans))})
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,18 +369,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         raise ValueError(f"length must be at least {2 * NAME}")
     spark = docs.sparkSession
     text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    facts = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("twin")]
+    facts = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.hash("text").alias("twin")]
     texts = docs.select(*facts, text.alias("text"))
-    counted = texts.mapInArrow(count_names, COUNTS).groupBy("part").applyInArrow(add_counts, COUNTS).orderBy("part").collect()
-    # A table of fixed size, however large the corpus.
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in counted]) if counted else np.zeros(1 << COUNT_BITS, np.int64)
+    counts = corpus_counts(texts)
     buckets = int(counts.sum()) * 4 // BUCKET + 1
     packed = texts.mapInArrow(partial(cut_regions, common=commonness(counts), length=length, buckets=buckets), REGIONS)
     spans = packed.groupBy("bucket").applyInArrow(lambda table: search_bucket(table, length), SPANS)
     by_text = spans.groupBy("id", "twin").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), text.alias("_bytes"), *facts).join(by_text, ["id", "twin"], "left")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), *facts).join(by_text, ["id", "twin"], "left")
     new = ["n_bytes", "n_removed", "removed", "kept"]
     added = StructType.fromDDL("n_bytes long, n_removed long, removed array<struct<begin:long,end:long>>, kept binary")
     schema = StructType(rows.select("_row").schema.fields + added.fields)
-    found = rows.select("_row", "_bytes", "_spans").mapInArrow(cut_spans, schema)
+    found = rows.select("_row", F.encode(F.coalesce("_row.text", F.lit("")), "utf-8").alias("_bytes"), "_spans").mapInArrow(cut_spans, schema)
     return found.select(*(F.col("_row").getField(c).alias(c) for c in docs.columns if c not in new), *new)
