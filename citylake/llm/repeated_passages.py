@@ -115,7 +115,8 @@ def corpus_counts(texts: DataFrame) -> np.ndarray:
     """The counts of all partitions; tables of fixed size, added in three steps."""
     counts = texts.mapInArrow(count_names, COUNTS)
     for _ in range(3):
-        counts = counts.groupBy("part", F.floor(F.col("task") / _ADDED).cast("int").alias("task")).applyInArrow(add_counts, COUNTS)
+        counts = counts.withColumn("task", F.floor(F.col("task") / _ADDED).cast("int"))
+        counts = counts.groupBy("part", "task").applyInArrow(add_counts, COUNTS)
     found = counts.groupBy("part").applyInArrow(lambda key, table: add_counts((*key, key[0]), table), COUNTS).orderBy("part").collect()
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in found] or [np.zeros(1 << COUNT_BITS, np.int64)])
 
