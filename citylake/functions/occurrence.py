@@ -25,7 +25,7 @@ def occurrence_time(date_text, time_text) -> Column:
     padded = F.lpad(t, 4, "0")
     hh = F.substring(padded, 1, 2).try_cast("int")
     mm = F.substring(padded, 3, 2).try_cast("int")
-    ok_time = t.rlike(r"^[0-9]{1,4}$") & (hh <= 23) & (mm <= 59)
+    ok_time = t.rlike(r"^[0-9]{1,4}\z") & (hh <= 23) & (mm <= 59)
     return F.when(t.isNull(), _at(d, F.lit(0), F.lit(0), F.lit(True))).otherwise(
         _at(d, hh, mm, F.coalesce(ok_time, F.lit(False)))
     )
@@ -41,7 +41,7 @@ def legacy_occurrence_time(date_text, time_text) -> Column:
     t = F.col(time_text) if isinstance(time_text, str) else time_text
     hs, ms = F.substring(t, 1, 2), F.substring(t, 3, 2)
     hh, mm = hs.try_cast("int"), ms.try_cast("int")
-    ok_time = hs.rlike(r"^[0-9]{1,2}$") & ms.rlike(r"^[0-9]{1,2}$") & (hh <= 23) & (mm <= 59)
+    ok_time = hs.rlike(r"^[0-9]{1,2}\z") & ms.rlike(r"^[0-9]{1,2}\z") & (hh <= 23) & (mm <= 59)
     return F.when(t.isNull(), _at(d, F.lit(0), F.lit(0), F.lit(True))).otherwise(
         _at(d, hh, mm, F.coalesce(ok_time, F.lit(False)))
     )

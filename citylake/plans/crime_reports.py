@@ -100,7 +100,7 @@ def victim_age_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     mean, smallest and largest stated age."""
     c = _crimes(spark, data_dir).select("crm_cd", "dr_no", "vict_age").distinct()
     t = F.trim("vict_age")
-    age = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    age = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
     c = c.withColumn("_age", F.when(age.between(1, 120), age))
     return c.groupBy("crm_cd").agg(
         F.count_distinct("dr_no").alias("reports"),
@@ -178,7 +178,7 @@ def crime_rule_failures(crimes: DataFrame) -> DataFrame:
     rule's name in ``reason``."""
     t = F.trim("time_occ")
     padded = F.lpad(t, 4, "0")
-    time_ok = t.rlike(r"^[0-9]{1,4}$") & (F.substring(padded, 1, 2).try_cast("int") <= 23) & (
+    time_ok = t.rlike(r"^[0-9]{1,4}\z") & (F.substring(padded, 1, 2).try_cast("int") <= 23) & (
         F.substring(padded, 3, 2).try_cast("int") <= 59)
     lat, lon = valid_point("lat", "lon")
     checks = {

@@ -155,7 +155,7 @@ def listing_rule_failures(listings: DataFrame) -> DataFrame:
         "bad_point": lat.isNull() | lon.isNull() | ~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0),
         "no_price": F.col("price").isNull(),
         "bad_price": F.col("price").isNotNull() & ~p.rlike(PLAIN_DECIMAL),
-        "no_name": F.col("name").isNull() | F.col("name").rlike(r"^(?U)\s*$"),
+        "no_name": F.col("name").isNull() | F.col("name").rlike(r"^(?U)\s*\z"),
     }
     reasons = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks.items()]),
                        lambda x: x.isNotNull())

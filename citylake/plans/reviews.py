@@ -76,7 +76,7 @@ def listing_review_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     the review feed holds."""
     l = _listings(spark, data_dir)
     t = F.trim("number_of_reviews")
-    claimed = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    claimed = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     out = l.join(_per_listing(spark, data_dir), "_lid", "left").select(
         "id",
         claimed.alias("claimed_reviews"),
@@ -93,7 +93,7 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     listing count."""
     l = feeds.rental_listings(spark, data_dir)
     t = F.trim("calculated_host_listings_count")
-    claimed = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    claimed = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     return l.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_distinct("neighbourhood").alias("neighbourhoods"),

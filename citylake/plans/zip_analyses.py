@@ -13,15 +13,12 @@ from citylake.operators.joins import lookup_join, materialize
 from citylake.operators.recurrence import mean_gap_by_key
 from citylake.plans import silver
 from citylake.plans import sqlparts as q
+from citylake.plans.zip_reports import kept_crimes
 from citylake.sources import feeds
 
 SAFETY_TERMS = ("safe", "safety", "unsafe", "dangerous", "seguro", "segura", "peligroso", "peligrosa")
 
 
-def _kept_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.crimes_with_zip(feeds.crime_reports(spark, data_dir), feeds.street_segments(spark, data_dir))
-
-
 def _silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.build_silver_listings(feeds.rental_listings(spark, data_dir), feeds.street_segments(spark, data_dir))
 
@@ -48,7 +45,7 @@ def weekly_spikes(counts: DataFrame, least: int = 5, weeks: int = 8, deviations:
 
 def zip_crime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP codes and weeks with far more crimes than in the eight weeks before."""
-    rows = _kept_crimes(spark, data_dir).where("occur_timestamp IS NOT NULL").select(
+    rows = kept_crimes(spark, data_dir).where("occur_timestamp IS NOT NULL").select(
         "zip_code", F.date_trunc("week", "occur_timestamp").cast("date").alias("week_start"), "id_crime")
     return weekly_spikes(rows.distinct().groupBy("zip_code", "week_start").agg(F.count("id_crime").alias("reports")))
 
@@ -62,7 +59,7 @@ def safety_mentions_by_zip(spark: SparkSession, data_dir: str, terms: Sequence[s
         integer_text("listing_id").alias("_listing"), "id", F.coalesce(F.lower("comments").rlike(word), F.lit(False)).alias("_says"))
     found = lookup_join(reviews, listings, ["_listing"], "inner").groupBy("zip_code", "id").agg(F.max("_says").alias("_says"))
     said = found.groupBy("zip_code").agg(F.count("id").alias("reviews"), F.count_if("_says").alias("mentions"))
-    gaps = mean_gap_by_key(_kept_crimes(spark, data_dir), ["zip_code"], "occur_timestamp", copies="_copies")
+    gaps = mean_gap_by_key(kept_crimes(spark, data_dir), ["zip_code"], "occur_timestamp", copies="_copies")
     return listings.select("zip_code").distinct().join(said, "zip_code", "left").join(gaps, "zip_code", "left").select(
         "zip_code", F.coalesce("reviews", F.lit(0)).alias("reviews"), F.coalesce("mentions", F.lit(0)).alias("mentions"),
         (F.col("mentions") / F.col("reviews")).alias("mention_share"), "mtbc_in_days")
@@ -94,7 +91,7 @@ def least_squares(rows: DataFrame) -> DataFrame:
 
 def price_crime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How nightly prices vary with the crimes in a listing's ZIP code."""
-    crimes = _kept_crimes(spark, data_dir).select("zip_code", "id_crime").distinct().groupBy("zip_code").agg(
+    crimes = kept_crimes(spark, data_dir).select("zip_code", "id_crime").distinct().groupBy("zip_code").agg(
         F.count("id_crime").alias("_reports"))
     entire = F.coalesce(F.lower(F.trim("room_type")) == "entire home/apt", F.lit(False)).cast("int")
     priced = _silver_listings(spark, data_dir).where(parse_price("price") > 0)

@@ -20,7 +20,7 @@ from citylake.sources import feeds
 from citylake.sources.sinks import read_table_at, write_table
 
 
-def _kept_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.crimes_with_zip(feeds.crime_reports(spark, data_dir), feeds.street_segments(spark, data_dir))
 
 
@@ -40,13 +40,13 @@ def zip_crime_stats(kept: DataFrame) -> DataFrame:
 def zip_crime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ZIP code: incidents, reports, first and last occurrence, mean days
     between crimes."""
-    s = zip_crime_stats(_kept_crimes(spark, data_dir))
+    s = zip_crime_stats(kept_crimes(spark, data_dir))
     return s.select("zip_code", "incidents", "reports", "first_occurrence", "last_occurrence", "mtbc_in_days")
 
 
 def crime_code_mix_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ZIP and crime code: distinct reports and their share of the ZIP's."""
-    kept = _kept_crimes(spark, data_dir)
+    kept = kept_crimes(spark, data_dir)
     per_code = kept.select("zip_code", "crime_code", "id_crime").distinct().groupBy("zip_code", "crime_code").agg(
         F.count(F.lit(1)).alias("reports"))
     per_zip = kept.select("zip_code", "id_crime").distinct().groupBy("zip_code").agg(F.count(F.lit(1)).alias("_zip"))
@@ -56,7 +56,7 @@ def crime_code_mix_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_crimes_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports per ZIP code and month of occurrence."""
-    kept = _kept_crimes(spark, data_dir).where(F.col("occur_timestamp").isNotNull())
+    kept = kept_crimes(spark, data_dir).where(F.col("occur_timestamp").isNotNull())
     m = kept.select("zip_code", F.date_format("occur_timestamp", "yyyy-MM").alias("month"), "id_crime").distinct()
     return m.groupBy("zip_code", "month").agg(F.count(F.lit(1)).alias("reports"))
 
@@ -64,7 +64,7 @@ def monthly_crimes_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_mtbc_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ZIP code and year: distinct reports and mean days between crimes
     within that year."""
-    kept = _kept_crimes(spark, data_dir).where(F.col("occur_timestamp").isNotNull())
+    kept = kept_crimes(spark, data_dir).where(F.col("occur_timestamp").isNotNull())
     kept = kept.withColumn("year", F.year("occur_timestamp"))
     reports = kept.select("zip_code", "year", "id_crime").distinct().groupBy("zip_code", "year").agg(
         F.count(F.lit(1)).alias("reports"))
@@ -114,7 +114,7 @@ def listing_crime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing with its ZIP's crime count and mean days between
     crimes, and its review count: the joined silver table."""
     listings = _silver_listings(spark, data_dir).select("id", "zip_code")
-    crimes = zip_crime_stats(_kept_crimes(spark, data_dir)).select(
+    crimes = zip_crime_stats(kept_crimes(spark, data_dir)).select(
         "zip_code", F.col("reports").alias("zip_reports"), "mtbc_in_days")
     out = listings.join(crimes, "zip_code", "left").join(_review_counts(spark, data_dir), "id", "left")
     return out.select(
@@ -126,11 +126,10 @@ def zip_crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ZIP code and year, the mean days between crimes beside those of the
     year before; ``worse`` when crimes follow each other faster."""
     t = F.col("occur_timestamp")
-    seconds = lambda c: F.unix_micros(c.cast("timestamp")) / 1e6
-    years = _kept_crimes(spark, data_dir).where(t.isNotNull()).groupBy("zip_code", F.year(t).alias("year")).agg(
+    years = kept_crimes(spark, data_dir).where(t.isNotNull()).groupBy("zip_code", F.year(t).alias("year")).agg(
         F.sum("_copies").alias("n"), F.min(t).alias("first"), F.max(t).alias("last")).where("n > 1")
     gaps = years.select("zip_code", "year", (
-        (seconds(F.col("last")) - seconds(F.col("first"))) / 86400 / (F.col("n") - 1)).alias("mean_gap_days"))
+        F.timestamp_diff("SECOND", F.col("first"), F.col("last")) / 86400 / (F.col("n") - 1)).alias("mean_gap_days"))
     before = gaps.select("zip_code", (F.col("year") + 1).alias("year"), F.col("mean_gap_days").alias("previous_gap_days"))
     change = F.round(F.col("mean_gap_days") - F.col("previous_gap_days"), 6)
     return gaps.join(before, ["zip_code", "year"]).select(
@@ -148,7 +147,7 @@ def host_crime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_zip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    crimes = zip_crime_stats(_kept_crimes(spark, data_dir)).select("zip_code", "reports", "mtbc_in_days")
+    crimes = zip_crime_stats(kept_crimes(spark, data_dir)).select("zip_code", "reports", "mtbc_in_days")
     listings = _silver_listings(spark, data_dir)
     lstats = listings.groupBy("zip_code").agg(
         F.count(F.lit(1)).alias("listings"), F.avg(parse_price("price")).alias("mean_price"))
