@@ -6,7 +6,7 @@ import gzip
 import pytest
 
 from citylake.sources.feeds import REVIEW_COLUMNS
-from citylake.sources.landing import audit_landing, check_statuses, parse_landing
+from citylake.sources.landing import audit_landing, check_statuses, parse_landing, parse_pieces
 
 HEADER = ",".join(REVIEW_COLUMNS)
 # Made-up review exports for the test, with the awkward shapes real exports have.
@@ -64,3 +64,35 @@ def test_landing_table_records_match_audit(spark, small_dir):
         counts = parse_landing(landing, ds).groupBy("fetch_id").count().collect()
         for r in counts:
             assert audit[r.fetch_id] == r["count"]
+
+
+# Made up to be hard to cut: a byte-order mark, quotes inside plain fields, line ends of
+# both kinds inside quotes, a lone CR, blank lines, signs of several bytes, a last line without end.
+TANGLED = ("﻿listing_id,date,id,reviewer_id,reviewer_name,comments\r\n"
+           '1,,10,5,"Bo ""B"" X","a\r\nb\n,""c"""\r\n\r\n\n'
+           '2,d,11,5,5" pipe,no "quote" here\n'
+           "3,,12,,é🙂,cr\rinside\x1a and \x1a\x1b\n"
+           '4,,13,"x"y,"",""""\n\n5,,14,"tail\n", end').encode()
+
+
+def test_a_file_cut_anywhere_gives_the_same_records(spark):
+    n = len(TANGLED)
+    cuts = {k: [0, k] for k in range(1, n)} | {n + k: list(range(0, n, k)) for k in (1, 2, 3, 7, 50)} | {0: [0]}
+    pieces = [(k, a, bytearray(TANGLED[a:b])) for k, starts in cuts.items() for a, b in zip(starts, [*starts[1:], n])]
+    cut = spark.createDataFrame(pieces, "fetch_id long, start long, content binary").repartition(8)
+    found = {}
+    for r in parse_pieces(cut, "reviews").collect():
+        found.setdefault(r.fetch_id, {})[r.record_no] = tuple(r)[2:]
+    wanted = {1: ("1", "10", None, "5", 'Bo "B" X', 'a\r\nb\n,"c"'), 2: ("2", "11", "d", "5", '5" pipe', 'no "quote" here'),
+              3: ("3", "12", None, None, "é🙂", "cr\rinside\x1a and \x1a\x1b"), 4: ("4", "13", None, "xy", None, '"'),
+              5: ("5", "14", None, "tail\n", " end", None)}
+    assert found == dict.fromkeys(cuts, wanted)
+
+
+def test_large_bodies_are_shared_out(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(k, "reviews", "u", t, 200, bytearray(body)) for k, body in enumerate([TANGLED, gzip.compress(TANGLED * 1), PLAIN.encode(), CRLF.encode()])]
+    landing = spark.createDataFrame(rows, landing_rows(spark).schema)
+    whole, shared = (sorted(map(str, parse_landing(landing, "reviews", piece_bytes=size).collect())) for size in (1 << 20, 20))
+    assert whole == shared and len(whole) == 5 + 5 + 3 + 1
+    assert {r.fetch_id: r.records for r in audit_landing(landing).collect()} == {0: 5, 1: 5, 2: 3, 3: 1}

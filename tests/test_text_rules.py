@@ -26,7 +26,7 @@ def test_text_rule(spark, rule, cases):
 
 
 def test_a_very_long_field_is_read():
-    assert next(_records("a," + "x" * 200_000)) == ["a", "x" * 200_000]
+    assert next(_records(["a," + "x" * 200_000])) == ["a", "x" * 200_000]
 
 
 def test_a_long_chain_is_one_component(spark):
