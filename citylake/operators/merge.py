@@ -1,4 +1,4 @@
-"""Keyed merges (upserts) and versioned history over DataFrames."""
+"""Newest versions per key, and differences between two tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -22,15 +21,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return best.select("_row.*")
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into ``target`` by ``key``: new keys are inserted,
-    existing keys replaced by the update with the largest ``order``."""
-    tagged_t = target.withColumn("_src", F.lit(0))
-    tagged_u = updates.withColumn("_src", F.lit(1))
-    both = tagged_t.unionByName(tagged_u)
-    return latest_per_key(both, key, ["_src", *order]).drop("_src")
-
-
 def null_safe_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Classify every key present in ``old`` or ``new``: 'added', 'removed',
     'changed' (with the sorted names of differing columns, NULL equal to
@@ -49,36 +39,3 @@ def null_safe_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[s
     return j.select(
         key, change.alias("change"),
         F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
-
-
-def version_history(snapshots: DataFrame, key: str, columns: Sequence[str], seq: str, files: DataFrame) -> DataFrame:
-    """Validity intervals of each key's values across ordered snapshots.
-
-    ``snapshots`` has one row per (key, snapshot) with the snapshot's
-    sequence number ``seq`` (1, 2, ...); ``files`` maps every ``seq`` to its
-    ``taken_at`` time. A version is a longest run of consecutive snapshots in
-    which the key is present with identical values (NULL equal to NULL).
-    Returns key, valid_from, valid_to (NULL for a run reaching the last
-    snapshot), is_current and the columns. Rows per key are bounded by the
-    number of snapshots.
-    """
-    w = Window.partitionBy(key).orderBy(seq)
-    vals = F.struct(*columns)
-    prev_seq = F.lag(seq).over(w)
-    prev_vals = F.lag(vals).over(w)
-    start = (prev_seq.isNull() | (prev_seq != F.col(seq) - 1) | ~prev_vals.eqNullSafe(vals)).cast("int")
-    marked = snapshots.withColumn("_start", start)
-    marked = marked.withColumn("_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = marked.groupBy(key, "_version").agg(
-        F.min(seq).alias("_first"), F.max(seq).alias("_last"), F.min_by(vals, F.col(seq)).alias("_vals"))
-    # One row per snapshot file: a small table, bounded by the number of files.
-    f = F.broadcast(files.select(F.col(seq).alias("_s"), "taken_at"))
-    out = (
-        runs.join(f.withColumnRenamed("taken_at", "valid_from"), F.col("_s") == F.col("_first"))
-        .drop("_s")
-        .join(f.withColumnRenamed("taken_at", "_next_at"), F.col("_s") == F.col("_last") + 1, "left")
-        .drop("_s")
-    )
-    return out.select(
-        key, "valid_from", F.col("_next_at").alias("valid_to"), F.col("_next_at").isNull().alias("is_current"),
-        "_vals.*")

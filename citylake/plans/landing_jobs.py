@@ -10,19 +10,16 @@ with saved progress.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from citylake.functions.parsing import is_integer_text
 from citylake.operators.joins import materialize
-from citylake.operators.keyed_table import KeyedTable
-from citylake.operators.merge import latest_per_key, null_safe_diff, upsert, version_history
+from citylake.operators.merge import latest_per_key, null_safe_diff
 from citylake.operators.recurrence import mean_gap_by_key
 from citylake.plans import silver
 from citylake.session import new_work_path
@@ -30,7 +27,7 @@ from citylake.sources import feeds
 from citylake.sources.bronze import read_bronze_csv, write_bronze_csv
 from citylake.sources.feeds import CRIME_COLUMNS, FEED_COLUMNS, LISTING_COLUMNS, REVIEW_COLUMNS
 from citylake.sources.landing import audit_landing, check_statuses, parse_landing, record_schema, rejected_files
-from citylake.sources.sinks import read_table_at, write_table
+from citylake.sources.steps import finished_steps, new_files, read_all_steps, read_step, save_step
 
 FILE_ORDER = ("fetched_at", "fetch_id")
 RECORD_ORDER = ("fetched_at", "fetch_id", "record_no")
@@ -88,33 +85,37 @@ def merged_crimes(landing: DataFrame) -> DataFrame:
     return best.select(*CRIME_COLUMNS, "fetch_id")
 
 
-def merge_exports(spark: SparkSession, landing: DataFrame, dataset: str, key: str, path: str,
-                  usable: Column | None = None) -> DataFrame:
-    """Merge the accepted ``dataset`` files that are new since the last call into
-    the table kept below ``path``, one row per ``key``; return the whole table.
-
-    Later files replace earlier versions, also when they arrive out of order.
-    ``path``/rejected reports this call's rejected files. Records for which
-    ``usable`` is false go to ``path``/quarantine and are never merged.
-    """
+def _record_rows(dataset: str) -> StructType:
     schema = record_schema(dataset)
     schema["fetched_at"].dataType = TimestampNTZType()
-    table = KeyedTable(spark, f"{path}/table", schema, key, RECORD_ORDER)
-    merged = table.merged_batches().withColumnRenamed("batch_id", "fetch_id")
-    new = landing.where(F.col("dataset") == dataset).join(merged, "fetch_id", "left_anti")
+    return schema
+
+
+def merge_exports(spark: SparkSession, landing: DataFrame, dataset: str, key: str, path: str,
+                  usable: Column | None = None, one_by_one: bool = False, stop_after: int | None = None) -> DataFrame:
+    """Merge the accepted ``dataset`` files that no earlier call has merged into the
+    table kept below ``path``, one row per ``key``; return the whole table.
+
+    The record of the later file wins, also when an older file arrives late. A merge
+    counts as a whole or not at all, so the job may stop at any moment and be started
+    again. ``one_by_one`` saves the table after every file, in order of their fetching,
+    and ``stop_after`` ends the call after so many. The last step's folder reports
+    ``rejected`` files and the records in ``quarantine`` for which ``usable`` is false.
+    """
+    schema, done = _record_rows(dataset), finished_steps(spark, path)
+    new = new_files(landing, dataset, read_all_steps(spark, done, "files", "fetch_id long"))
     audit = materialize(audit_landing(new))
-    write_table(rejected_files(audit), f"{path}/rejected")
-    accepted = audit.where("accepted").select(F.col("fetch_id").alias("batch_id"))
-    if accepted.isEmpty():
-        return table.read()
-    records = parse_landing(new, dataset, audit)
-    if usable is not None:
-        records = materialize(records)
-        records.where(~usable).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "fetch_id").parquet(f"{path}/quarantine")
-        records = records.where(usable)
-    table.merge(records, accepted)
-    return table.read()
+    accepted = [r.fetch_id for r in audit.where("accepted").orderBy(*FILE_ORDER).select("fetch_id").collect()]
+    for files in [[f] for f in accepted[:stop_after]] if one_by_one else [accepted] if accepted else []:
+        records = parse_landing(new.where(F.col("fetch_id").isin(files)), dataset, audit)
+        tables = {"files": spark.createDataFrame([(f,) for f in files], "fetch_id long"), "rejected": rejected_files(audit)}
+        if usable is not None:
+            records = materialize(records)
+            tables["quarantine"] = records.where(~usable)
+            records = records.where(usable)
+        table = latest_per_key(read_step(spark, done, "rows", schema).unionByName(records), [key], RECORD_ORDER)
+        done = save_step(spark, path, done, {"rows": table, **tables})
+    return read_step(spark, done, "rows", schema)
 
 
 def upsert_crimes_from_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,48 +137,11 @@ def published_mtbc_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "fetch_id", "zip_code", "fetched_at", "reports", "mtbc_in_days")
 
 
-def _read_progress(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
-    """(files applied, folder of the table after them) from saved progress."""
-    try:
-        rows = spark.read.json(f"{state_dir}/progress").orderBy(F.desc("applied")).limit(1).collect()
-    except AnalysisException:
-        return 0, None
-    if not rows:
-        return 0, None
-    return int(rows[0]["applied"]), rows[0]["table"]
-
-
 def apply_crime_exports(spark: SparkSession, landing: DataFrame, state_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Apply accepted crime files one at a time into a table kept under
-    ``state_dir``, saving progress after each file.
-
-    Each file's result is written as a new table folder and only then is a
-    progress record naming it written, so a file is applied all or nothing; a
-    restart reads the newest progress record and skips the files it covers.
-    ``stop_after`` stops after that many newly applied files (a planned stop).
-    Returns the current table.
-    """
-    audit = audit_landing(landing).where(F.col("accepted") & (F.col("dataset") == "crimes")).checkpoint(eager=True)
-    order = [(r.fetch_id, r.fetched_at) for r in audit.select("fetch_id", "fetched_at").orderBy(*FILE_ORDER).collect()]
-    applied, table = _read_progress(spark, state_dir)
-    schema = StructType([StructField(c, StringType()) for c in CRIME_COLUMNS]).add("fetch_id", "long")
-    current = read_table_at(spark, table, schema) if table else spark.createDataFrame([], schema)
-    done_now = 0
-    for i, (fid, _) in enumerate(order, start=1):
-        if i <= applied:
-            continue
-        if stop_after is not None and done_now >= stop_after:
-            break
-        batch = parse_landing(landing.where(F.col("fetch_id") == fid), "crimes", audit)
-        batch = latest_per_key(batch, ["dr_no"], ["record_no"]).select(*CRIME_COLUMNS, "fetch_id")
-        merged = upsert(current, batch, ["dr_no"], [])
-        out = f"{state_dir}/tables/{i:06d}-{uuid.uuid4().hex[:8]}"
-        write_table(merged, out)
-        spark.createDataFrame([(i, int(fid), out)], "applied long, fetch_id long, table string").coalesce(1).write.mode(
-            "append").json(f"{state_dir}/progress")
-        current = read_table_at(spark, out, schema)
-        done_now += 1
-    return current
+    """Apply accepted crime files one at a time to the table kept in ``state_dir``,
+    saving progress after each; returns the table."""
+    table = merge_exports(spark, landing, "crimes", "dr_no", state_dir, one_by_one=True, stop_after=stop_after)
+    return table.select(*CRIME_COLUMNS, "fetch_id")
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,17 +153,17 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_crime_exports(spark, landing, state)
 
 
-def _snapshot_records(landing: DataFrame) -> DataFrame:
-    recs = parse_landing(landing, "listings")
+def _snapshot_records(landing: DataFrame, audit: DataFrame | None = None) -> DataFrame:
+    recs = parse_landing(landing, "listings", audit)
     return latest_per_key(recs, ["fetch_id", "id"], ["record_no"])
 
 
 def listing_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two newest accepted listing snapshots, listing by listing."""
-    landing = feeds.landing_files(spark, data_dir)
-    audit = audit_landing(landing).where(F.col("accepted") & (F.col("dataset") == "listings"))
+    landing = feeds.landing_files(spark, data_dir).where("dataset = 'listings'")
+    audit = materialize(audit_landing(landing).where("accepted"))
     newest = audit.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).limit(2).select("fetch_id").collect()
-    recs = _snapshot_records(landing)
+    recs = _snapshot_records(landing.where(F.col("fetch_id").isin([r.fetch_id for r in newest])), audit)
     if not newest:
         return null_safe_diff(recs.limit(0), recs.limit(0), "id", [c for c in LISTING_COLUMNS if c != "id"])
     new_id = newest[0].fetch_id
@@ -208,21 +172,45 @@ def listing_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_safe_diff(old, new, "id", [c for c in LISTING_COLUMNS if c != "id"])
 
 
+def merge_snapshots(spark: SparkSession, landing: DataFrame, path: str) -> DataFrame:
+    """Merge every accepted listing snapshot that no earlier call has merged into the
+    history kept below ``path``, one after the other; return the whole history.
+
+    A step writes the open versions and those that it closes. Versions closed before
+    are never touched again. Snapshots must arrive in order: one that is older than a
+    merged one raises an error, since it would change closed versions.
+    """
+    values = [c for c in LISTING_COLUMNS if c != "id"]
+    version = StructType([StructField("id", StringType()), StructField("valid_from", TimestampNTZType()), StructField("valid_to", TimestampNTZType())]
+                         + [StructField(c, StringType()) for c in values])
+    done = finished_steps(spark, path)
+    applied = read_all_steps(spark, done, "files", "fetch_id long, fetched_at timestamp_ntz")
+    new = new_files(landing, "listings", applied)
+    audit = materialize(audit_landing(new))
+    files = audit.where("accepted").select("fetch_id", "fetched_at").orderBy(*FILE_ORDER).collect()
+    newest = applied.orderBy(*map(F.desc, FILE_ORDER)).first()
+    if files and newest and (files[0].fetched_at, files[0].fetch_id) < (newest.fetched_at, newest.fetch_id):
+        raise ValueError(f"snapshot {files[0].fetch_id} is older than the history; build it anew in another folder")
+    for file in files:
+        now = F.lit(file.fetched_at).cast("timestamp_ntz")
+        listed = _snapshot_records(new.where(F.col("fetch_id") == file.fetch_id), audit)
+        both = materialize(read_step(spark, done, "open", version).select("id", F.struct("valid_from", *values).alias("old")).join(
+            listed.select("id", F.struct(now.alias("valid_from"), *values).alias("new")), "id", "full"))
+        same = F.struct(*(F.col(f"old.{c}") for c in values)).eqNullSafe(F.struct(*(F.col(f"new.{c}") for c in values)))
+        same = F.col("old").isNotNull() & F.col("new").isNotNull() & same
+        row = lambda source, end: ["id", f"{source}.valid_from", end.cast("timestamp_ntz").alias("valid_to"), *(f"{source}.{c}" for c in values)]
+        current = both.where("new IS NOT NULL").withColumn("now", F.when(same, F.col("old")).otherwise(F.col("new")))
+        done = save_step(spark, path, done, {
+            "open": current.select(row("now", F.lit(None))),
+            "closed": both.where(F.col("old").isNotNull() & ~same).select(row("old", now)),
+            "files": spark.createDataFrame([file], "fetch_id long, fetched_at timestamp_ntz")})
+    history = read_all_steps(spark, done, "closed", version).unionByName(read_step(spark, done, "open", version))
+    return history.select("id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *values)
+
+
 def listing_scd_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned history of every listing across all accepted snapshots,
-    written to a history table and read back."""
-    landing = feeds.landing_files(spark, data_dir)
-    audit = audit_landing(landing).where(F.col("accepted") & (F.col("dataset") == "listings"))
-    # One row per snapshot file; numbering them needs a single ordered list,
-    # which is small (bounded by the number of files).
-    files = audit.select("fetch_id", F.col("fetched_at").alias("taken_at"),
-                         F.row_number().over(Window.orderBy(*FILE_ORDER)).alias("seq"))
-    recs = _snapshot_records(landing).join(F.broadcast(files.select("fetch_id", "seq")), "fetch_id")
-    cols = [c for c in LISTING_COLUMNS if c != "id"]
-    hist = version_history(recs, "id", cols, "seq", files)
-    path = new_work_path(spark, "listing-history")
-    write_table(hist, path)
-    return read_table_at(spark, path, hist.schema)
+    """Versioned history of every listing, merged from one snapshot after the other."""
+    return merge_snapshots(spark, feeds.landing_files(spark, data_dir), new_work_path(spark, "listing-history"))
 
 
 def append_reviews_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

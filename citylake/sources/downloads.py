@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.operators.keyed_table import read_if_present
 from citylake.sources.pieces import PIECE_BYTES
+from citylake.sources.steps import read_if_present
 
 # The bytes a source may land in one round; what an executor's loss can cost.
 ROUND_BYTES = 1 << 30

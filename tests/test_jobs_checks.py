@@ -202,3 +202,13 @@ def test_crime_trend_from_silver_rows(spark, small_dir):
     got = {(r.zip_code, r.year): r.change_days for r in zip_reports.zip_crime_trend(spark, small_dir).collect()}
     assert set(got) == {(z, y) for z, y in gap if (z, y - 1) in gap}
     assert all(abs(got[z, y] - (gap[z, y] - gap[z, y - 1])) < 1e-5 for z, y in got)
+
+
+def test_crime_trend_does_not_depend_on_the_time_zone(spark, small_dir):
+    rows = lambda: sorted(map(tuple, zip_reports.zip_crime_trend(spark, small_dir).collect()))
+    utc = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -1,38 +1,27 @@
 """Tables kept over several runs, fetched sources, storage formats and typed feeds."""
 
+import datetime
 import functools
 import hashlib
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from citylake.operators.keyed_table import KeyedTable
 from citylake.plans import landing_jobs, quality, silver
+from citylake.plans.incremental import merge_exports_by_zip
 from citylake.sources import feeds
 from citylake.sources.fetch import check_sources, fetch_report, fetch_sources, request
 from citylake.sources.landing import parse_landing
+from citylake.sources.steps import finished_steps
+
+feeds_schema = "fetch_id long, dataset string, source_url string, fetched_at timestamp_ntz, http_status int, content binary"
 
 
 def same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_merge_rewrites_touched_parts_only(spark, tmp_path):
-    path = str(tmp_path / "t")
-    schema = spark.createDataFrame([], "k string, at long, v string").schema
-    table = lambda: KeyedTable(spark, path, schema, "k", ["at"], parts=8)
-    batch = lambda i: spark.createDataFrame([(i,)], "batch_id long")
-    assert table().read().count() == 0 and table().merged_batches().count() == 0
-    table().merge(spark.createDataFrame([(f"k{i}", 1, "a") for i in range(50)] + [(None, 1, "a")], schema), batch(1))
-    before = table()._newest()[1]
-    table().merge(spark.createDataFrame([("k3", 2, "b"), ("k3", 0, "c")], schema), batch(2))
-    after = table()._newest()[1]
-    assert sum(a != b for a, b in zip(before, after)) == 1
-    got = {r.k: r.v for r in table().read().collect()}
-    assert len(got) == 51 and got["k3"] == "b" and got["k4"] == "a" and got[None] == "a"
-    assert {r.batch_id for r in table().merged_batches().collect()} == {1, 2}
-
-
 def test_exports_merged_over_several_runs(spark, small_dir, tmp_path):
     landing = feeds.landing_files(spark, small_dir)
     ids = [r.fetch_id for r in landing.where("dataset = 'crimes'").orderBy("fetched_at").select("fetch_id").collect()]
@@ -43,6 +32,56 @@ def test_exports_merged_over_several_runs(spark, small_dir, tmp_path):
     assert same(merge(landing=landing).drop("record_no", "fetched_at"), got)
 
 
+def test_a_late_older_export_loses_no_report(spark, small_dir, tmp_path):
+    landing = feeds.landing_files(spark, small_dir)
+    oldest = landing.where("dataset = 'crimes'").orderBy("fetched_at").first().fetch_id
+    landing_jobs.apply_crime_exports(spark, landing.where(F.col("fetch_id") != oldest), str(tmp_path), stop_after=1)
+    landing_jobs.apply_crime_exports(spark, landing.where(F.col("fetch_id") != oldest), str(tmp_path))
+    assert same(landing_jobs.apply_crime_exports(spark, landing, str(tmp_path)), landing_jobs.merged_crimes(landing))
+
+
+def test_zip_results_go_on_from_stored_state(spark, small_dir, tmp_path):
+    landing, segments = feeds.landing_files(spark, small_dir), feeds.street_segments(spark, small_dir)
+    ids = [r.fetch_id for r in landing.where("dataset = 'crimes'").orderBy("fetched_at").select("fetch_id").collect()]
+    merge = functools.partial(merge_exports_by_zip, spark, segments=segments, path=str(tmp_path))
+    merge(landing.where(F.col("fetch_id").isin(ids[1:3])))
+    found = merge(landing.where(F.col("fetch_id").isin(ids[:3])))  # the oldest file arrives last
+    rows = silver.build_silver_crimes(landing_jobs.merged_crimes(landing.where(F.col("fetch_id").isin(ids[:3]))), segments)
+    assert same(found, rows.groupBy("zip_code").agg(F.count_distinct("id_crime").alias("reports"), F.max("mtbc_in_days").alias("mtbc_in_days")))
+    assert len(finished_steps(spark, str(tmp_path))) == 3
+
+
+def test_listing_history_merged_one_by_one(spark, tmp_path):
+    # Made up: listings that stay, change, change back, vanish and return; the last record of an id counts.
+    days = [{"a": "1", "b": "1", "c": None}, {"a": "1", "b": "2"}, {"a": "1", "b": "1", "c": None, "d": "x"}, {"b": "1", "c": None}]
+    line = lambda i, v: ",".join([i, v or "", *[""] * (len(feeds.LISTING_COLUMNS) - 2)])
+    header = ",".join(feeds.LISTING_COLUMNS)
+    body = lambda d: bytearray("\n".join([header, line("b", "old"), *(line(i, v) for i, v in d.items())]).encode())
+    rows = [(k, "listings", "u", datetime.datetime(2024, 1, k + 1), 200, body(d)) for k, d in enumerate(days)]
+    landing = spark.createDataFrame(rows, feeds_schema)
+    for n in (1, 3, 4):
+        found = landing_jobs.merge_snapshots(spark, landing.where(F.col("fetch_id") < n), str(tmp_path))
+    at = lambda t: t and t.day
+    assert {(r.id, r.name, at(r.valid_from), at(r.valid_to), r.is_current) for r in found.collect()} == {
+        ("a", "1", 1, 4, False), ("b", "1", 1, 2, False), ("b", "2", 2, 3, False), ("b", "1", 3, None, True),
+        ("c", None, 1, 2, False), ("c", None, 3, None, True), ("d", "x", 3, 4, False)}
+    late = spark.createDataFrame([(9, *rows[0][1:3], datetime.datetime(2023, 1, 1), *rows[0][4:])], feeds_schema)
+    with pytest.raises(ValueError, match="older"):
+        landing_jobs.merge_snapshots(spark, late, str(tmp_path))
+
+
+def test_a_failed_newest_fetch_leaves_silver_untouched(spark, small_dir, tmp_path):
+    landing = feeds.landing_files(spark, small_dir).drop("source_url")
+    layout = {"bronze": {d: f"{tmp_path}/b/{d}" for d in landing_jobs.DATASETS}, "silver": {t: f"{tmp_path}/s/{t}" for t in landing_jobs.SILVER_TABLES}}
+    spark.range(3).write.parquet(layout["silver"]["crimes"])
+    busy = landing.where("dataset = 'crimes' AND http_status = 200").limit(1).select(
+        F.lit(999).cast("long").alias("fetch_id"), "dataset", (F.max("fetched_at").over(Window.partitionBy("dataset")) + F.expr("INTERVAL 999 DAYS")).alias("fetched_at"),
+        F.lit(503).alias("http_status"), F.lit(b"<html>busy</html>").alias("content"))
+    with pytest.raises(ConnectionError, match="fetch 999 .HTTP 503"):
+        landing_jobs.run_bronze_to_silver(spark, landing.unionByName(busy), feeds.street_segments(spark, small_dir), layout)
+    assert spark.read.parquet(layout["silver"]["crimes"]).count() == 3
+
+
 def test_reviews_merge_and_quarantine(spark, small_dir, tmp_path):
     landing = feeds.landing_files(spark, small_dir)
     good = F.col("id").rlike(r"^-?\d+\z") & F.col("listing_id").rlike(r"^-?\d+\z")

@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.functions.occurrence import occurrence_time
 from citylake.functions.parsing import integer_text, is_integer_text, plain_decimal, whole_date
 from citylake.operators.components import connected_components
 from citylake.operators.joins import lookup_join
@@ -17,6 +18,7 @@ from citylake.sources.landing import _records
     (integer_text, {"007": 7, "7\n": None, "7.0": None}),
     (plain_decimal, {" 1.5 ": 1.5, "1.": None, ".5": None, "1e3": None, "-2": -2.0}),
     (whole_date, {"2024-02-29": datetime.date(2024, 2, 29), "2024-01-01junk": None, "2024-01-01\n": None, "2023-02-29": None}),
+    (lambda t: F.date_format(occurrence_time(F.lit("2024-05-06"), t), "HH:mm"), {"845": "08:45", "12\n": None, "1260": None, " 5 ": "00:05"}),
     (clean_text, {"a<br>b<BR/>c<br />d": "a b c d", "a<br >b": "a<br >b", " \n ": None}),
 ])
 def test_text_rule(spark, rule, cases):
