@@ -20,6 +20,8 @@ from citylake.llm.text_features import N_FEATURES, STATISTICS, structure_feature
 FACTORS = 8
 # Share of a text's squared feature norm that its words hold; structure has the rest.
 WORD_SHARE = 0.5
+# Labelled texts that a model learns from, at most.
+MAX_ROWS = 8192
 
 
 @dataclass
@@ -91,12 +93,11 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
     return FactorisationMachine(bias, w, v)
 
 
-def train(labelled: DataFrame, max_rows: int = 8192, text: str = "text", label: str = "label") -> FactorisationMachine:
-    """Fit on at most ``max_rows`` labelled texts, those with the smallest text hashes.
+def train(labelled: DataFrame, text: str = "text", label: str = "label") -> FactorisationMachine:
+    """Fit on the labelled texts, which one machine must be able to hold.
 
-    The bound keeps the fit on one machine; the hash order makes the choice
-    random but repeatable. Rows without a label are left out; without any rows
-    every text scores 0.5.
+    :func:`text_features.training_rows` chooses rows from more. Rows without a label are
+    left out; without any rows every text scores 0.5.
     """
 
     @F.pandas_udf("struct<ids: binary, vals: binary>")
@@ -104,12 +105,11 @@ def train(labelled: DataFrame, max_rows: int = 8192, text: str = "text", label:
         made = [features(t or "") for t in texts]
         return pd.DataFrame({"ids": [i.tobytes() for i, _ in made], "vals": [x.tobytes() for _, x in made]})
 
-    chosen = (labelled.where(F.col(label).isNotNull())
-              .select(F.col(text).alias("_text"), F.col(label).cast("int").alias("_label"))
-              .orderBy(F.xxhash64("_text"), "_label").limit(max_rows))
-    rows = chosen.select(extract("_text").alias("f"), "_label").select("f.ids", "f.vals", "_label").toPandas()
+    known = labelled.where(F.col(label).isNotNull())
+    rows = known.select(F.xxhash64(text).alias("hash"), extract(text).alias("f"), F.col(label).cast("int").alias("label")).select(
+        "hash", "f.*", "label").toPandas().sort_values(["hash", "label"])
     made = [(np.frombuffer(i, np.int32), np.frombuffer(x, np.float32)) for i, x in zip(rows["ids"], rows["vals"], strict=True)]
-    return fit(made, rows["_label"].to_numpy(np.float32))
+    return fit(made, rows["label"].to_numpy(np.float32))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, threshold: float = 0.3, text: str = "text") -> DataFrame:

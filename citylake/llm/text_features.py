@@ -7,6 +7,8 @@ from math import log2
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WORD_BITS = 18
 BUCKETS = 16
@@ -58,3 +60,18 @@ def structure_features(text: str, counts: Counter) -> np.ndarray:
         part(len(set(lines)) / len(lines)),
     ]
     return (1 << WORD_BITS) + np.arange(len(levels), dtype=np.int32) * BUCKETS + np.array(levels, np.int32)
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``text, label`` of at most ``max_rows`` labelled documents, each text once per label
+    (but for repeated rows).
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``. Those
+    with the smallest text hashes are taken, which is random but repeatable. Only hashes
+    move to make the choice, and only the chosen texts are read again.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"))
+    chosen = (hashed.join(labels.where("label IS NOT NULL"), "doc_id").groupBy("hash", "label").agg(F.min("doc_id").alias("doc_id"))
+              .orderBy("hash", "label").limit(max_rows))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    return texts.join(F.broadcast(chosen), ["doc_id", "hash"]).select("text", "label")

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from citylake.llm.text_features import word_counts
 
 GRADES = 4
+# Labelled texts that a model learns from, at most.
+MAX_ROWS = 16384
 # Bytes of a word that count as its stem, so that inflected insults share evidence.
 STEM = 4
 
@@ -123,11 +125,12 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, words: np
     return OrdinalModel(words, p[:k].astype(np.float32), np.cumsum(np.concatenate([[p[k]], np.exp(p[k + 1 :])])))
 
 
-def train(labelled: DataFrame, max_rows: int = 16384, text: str = "text", label: str = "label") -> OrdinalModel:
-    """Fit on at most ``max_rows`` labelled texts, those with the smallest text hashes.
+def train(labelled: DataFrame, text: str = "text", label: str = "label") -> OrdinalModel:
+    """Fit on the labelled texts, which one machine must be able to hold.
 
     ``label`` is 1 for toxic and 0 for clean texts; rows without one are left
-    out, and copies of a text count once.
+    out, and copies of a text count once. :func:`text_features.training_rows` chooses
+    rows from more.
     """
 
     @F.pandas_udf("struct<ids: binary, vals: binary>")
@@ -135,13 +138,11 @@ def train(labelled: DataFrame, max_rows: int = 16384, text: str = "text", label:
         made = [features(t) for t in texts]
         return pd.DataFrame({"ids": [i.tobytes() for i, _ in made], "vals": [x.tobytes() for _, x in made]})
 
-    chosen = (labelled.where(F.col(label).isNotNull())
-              .select(F.col(text).alias("_text"), (F.col(label) > 0).alias("_label"))
-              .orderBy(F.xxhash64("_text"), "_label").limit(max_rows))
-    found = chosen.select(extract("_text").alias("f"), "_label").select("f.ids", "f.vals", "_label").toPandas()
-    found = found.drop_duplicates()
+    known = labelled.where(F.col(label).isNotNull())
+    found = known.select(F.xxhash64(text).alias("hash"), extract(text).alias("f"), (F.col(label) > 0).alias("label")).select(
+        "hash", "f.*", "label").toPandas().sort_values(["hash", "label"]).drop_duplicates()
     rows = [(np.frombuffer(i, np.uint32), np.frombuffer(x, np.float32)) for i, x in zip(found["ids"], found["vals"], strict=True)]
-    toxic = found["_label"].to_numpy(bool)
+    toxic = found["label"].to_numpy(bool)
     words = telling_words(rows, toxic)
     return fit(rows, severity_grades(rows, toxic, words), words)
 
