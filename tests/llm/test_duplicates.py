@@ -62,8 +62,21 @@ def test_edited_copies_without_their_source(spark):
             if smallest[a] != smallest[b] and near_duplicates.weighted_jaccard(sets[a], sets[b]) >= 0.8:
                 x, y = sorted((smallest[a], smallest[b]))
                 smallest = [x if c == y else c for c in smallest]
-    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, exact=True).collect()}
     assert got == dict(enumerate(smallest))
+    # The quick way may part some of them, but joins none that are apart.
+    quick = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    together = lambda classes: {(a, b) for a in classes for b in range(a) if classes[a] == classes[b]}
+    assert together(quick) <= together(got)
+    assert len(together(quick)) >= 0.9 * len(together(got)), len(together(quick)) / len(together(got))
+
+
+def test_words_of_a_very_long_text():
+    # Made up: several pieces, with one word longer than a piece.
+    parts = ["word%d" % (k % 1000) for k in range(300_000)] + ["x" * 2_500_000, "last"]
+    found = near_duplicates.word_hashes(" ".join(parts))
+    assert len(found) == len(parts)
+    assert (found[:1000] == found[1000:2000]).all() and found[-1] == near_duplicates.word_hashes("last")[0]
 
 
 def test_no_documents(spark):
