@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.llm.columns import spares
+
 WINDOW = 13
 SAMPLE = 32
 # Benchmark text that one pass over the documents searches for, in characters.
@@ -195,6 +197,7 @@ def _searcher(wanted: Broadcast):
     return search
 
 
+@spares("_found")
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text: str = "text",
                        item_id: str = "item_id", item_text: str = "text", one_in: int = 20) -> DataFrame:
     """``docs`` with what they share with ``benchmark``.

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.llm.columns import spares
+
 FANOUT = 2
 WHITE = " \t\n\v\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -92,6 +94,7 @@ class LineRuns:
         return reduce(DataFrame.unionByName, self.runs())
 
 
+@spares("r1", "r2", "_gone")
 def dedup_lines(docs: DataFrame, min_length: int = 10, batches: int = 3, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """``docs`` without lines that a document of smaller id holds as well.

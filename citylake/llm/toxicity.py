@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.llm.columns import spares
 from citylake.llm.text_features import word_counts
 
 GRADES = 4
@@ -147,6 +148,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label") -> Ordi
     return fit(rows, severity_grades(rows, toxic, words), words)
 
 
+@spares("_scored")
 def score_toxicity(docs: DataFrame, model: OrdinalModel, text: str = "text", cut: float = 0.25) -> DataFrame:
     """``docs`` with ``severity`` (expected grade), ``grade`` and ``toxic``.
 
