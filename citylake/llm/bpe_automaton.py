@@ -8,13 +8,15 @@ merge ``(u, v) -> w``, in rank order, adds a gadget:
 * ``w`` gets a state with the arcs that ``v`` had before the merge;
 * ``w`` can follow whatever ``u`` can follow after the merge.
 
-A word has one accepted path, its encoding. Arcs number as the square of the
-vocabulary, so a gadget is stored as the three facts above and a row of the
-transition table is filled in when a text first needs it.
+A word has one accepted path, its encoding. :class:`ArcTable` holds the finished
+automaton, in which most of the arcs between all pairs of tokens exist, by the
+arcs that each state lacks.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
@@ -24,13 +26,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.llm.columns import spares
 from citylake.llm.vocabulary import Vocabulary, read_vocabulary, vocabulary_text
 
-# Words and arcs kept per Python worker, to bound its memory.
+# Words kept per Python worker, to bound its memory.
 KNOWN_WORDS = 1 << 18
-KNOWN_ARCS = 1 << 19
-# A pair of tokens (p, t) is one number, p << PAIR_BITS | t.
-PAIR_BITS = 32
 
 
 def arc_labels(vocabulary: Vocabulary) -> list[bytes]:
@@ -65,35 +65,98 @@ class WordMemory(dict):
         return ids
 
 
+class Descent:
+    """Tokens in an order that keeps each one together with what later merges made of it.
+
+    ``parent`` gives, by merge, the part (left or right) that the merged token
+    inherits its arcs from. A token is followed by its heirs, the latest first,
+    so the heirs that a merge reaches stand in one range behind their token.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, parent: list[int]):
+        made = [w for _, _, w in vocabulary.merges]
+        self._size = size = dict.fromkeys([*vocabulary.byte_ids, *made], 1)
+        self._heirs: dict[int, tuple[list[int], list[int]]] = {}
+        for step, (w, p) in enumerate(zip(made, parent, strict=True)):
+            steps, heirs = self._heirs.setdefault(p, ([], []))
+            steps.append(step)
+            heirs.append(w)
+        for w, p in zip(reversed(made), reversed(parent), strict=True):
+            size[p] += size[w]
+        self.place, at = {}, 0
+        for t in vocabulary.byte_ids:
+            self.place[t] = at
+            at += size[t]
+        for t in [*vocabulary.byte_ids, *made]:
+            at = self.place[t] + 1
+            for heir in reversed(self._heirs.get(t, ((), ()))[1]):
+                self.place[heir] = at
+                at += size[heir]
+
+    def reach(self, token: int, step: int) -> tuple[int, int]:
+        """Places of ``token`` and of its heirs made at ``step`` or later."""
+        steps, heirs = self._heirs.get(token, ((), ()))
+        k = bisect_left(steps, step)
+        return self.place[token], self.place[heirs[k]] + self._size[heirs[k]] if k < len(heirs) else self.place[token] + 1
+
+
+class ArcTable:
+    """The finished automaton's transition table.
+
+    The arc that a merge takes away is also missing from all states that copy the
+    two tokens' arcs afterwards. In the orders of two :class:`Descent` that is a
+    rectangle, so a state's missing arcs are a few ranges (a million in all for
+    50,000 tokens), and one binary search tells whether an arc exists.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        merges = vocabulary.merges
+        before, after = Descent(vocabulary, [v for _, v, _ in merges]), Descent(vocabulary, [u for u, _, _ in merges])
+        # A token made by this very merge still ends like v, but no longer begins with a u that v could follow.
+        gone = np.array([(*before.reach(u, step + 1), *after.reach(v, step)) for step, (u, v, _) in enumerate(merges)], np.int64).reshape(-1, 4)
+        width, n = gone[:, 1] - gone[:, 0], len(before.place)
+        state = np.repeat(gone[:, 0] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        begin, end = state * n + np.repeat(gone[:, 2], width), state * n + np.repeat(gone[:, 3], width)
+        begin, end = np.sort(begin), np.sort(end)
+        # The pair of a merge that can happen is taken away by that merge alone.
+        pair = np.array([before.place[u] * n + after.place[v] for u, v, _ in merges], np.int64)
+        once = np.searchsorted(begin, pair, "right") - np.searchsorted(end, pair, "right") == 1
+        self.tokens = set(vocabulary.byte_ids)
+        for (u, v, w), possible in zip(merges, once.tolist(), strict=True):
+            if possible and u in self.tokens and v in self.tokens:
+                self.tokens.add(w)
+        # Ranges lie apart or within each other: an outer one begins where none is open.
+        outer = np.arange(len(begin)) == np.searchsorted(end, begin, "right")
+        edges = np.stack([begin[outer], end[np.append(np.flatnonzero(outer)[1:], len(begin)) - 1]], 1).ravel() if len(begin) else begin
+        self._edges = array("q", edges.tobytes())
+        size = max(vocabulary.pieces) + 1
+        self._row, self._column = array("q", bytes(8 * size)), array("q", bytes(8 * size))
+        for t, at in before.place.items():
+            self._row[t], self._column[t] = at * n, after.place[t]
+
+    def follows(self, p: int, t: int) -> bool:
+        """Whether token ``t`` can follow token ``p``."""
+        return not bisect_right(self._edges, self._row[p] + self._column[t]) & 1
+
+
 class TokenAutomaton:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
+        if len({w for _, _, w in vocabulary.merges} - set(vocabulary.byte_ids)) < len(vocabulary.merges):
+            raise ValueError("two merges make the same token; their automaton is not deterministic")
         self._split = vocabulary.split
         self._known = WordMemory(self._word_ids, KNOWN_WORDS)
         self.labels = arc_labels(vocabulary)
         self._size = [len(x) for x in self.labels]
-        n = len(self.labels)
-        # By token: the merge that makes it (-1 for bytes, None before it exists) and its two parts.
-        self._born: list[int | None] = [None] * n
-        self._left, self._right = [-1] * n, [-1] * n
-        self._gone: dict[int, int] = {}
-        self._arcs: dict[int, bool] = {}
-        for t in vocabulary.byte_ids:
-            self._born[t] = -1
-        live = set(vocabulary.byte_ids)
-        for step, (u, v, w) in enumerate(vocabulary.merges):
-            if self._born[w] is not None:
-                raise ValueError("two merges make the same token; their automaton is not deterministic")
-            if u in live and v in live and self._arc(u, v, step):
-                live.add(w)
-            self._born[w], self._left[w], self._right[w], self._gone[u << PAIR_BITS | v] = step, u, v, step
-        self._steps = len(vocabulary.merges)
+        arcs = ArcTable(vocabulary)
+        self.follows = arcs.follows
         # Spelling table: from a node, a byte leads to the next node; some nodes end a token.
         # Tokens enter by rank, so that the nodes of frequent ones lie together in memory.
         self._next: dict[int, int] = {}
         self._token = [-1]
-        for t in sorted(live, key=self._born.__getitem__):
+        ranked = [t for t in [*vocabulary.byte_ids, *(w for _, _, w in vocabulary.merges)] if t in arcs.tokens]
+        for t in ranked:
             node = 0
             for b in self.labels[t]:
                 node = self._next.setdefault(node << 8 | b, len(self._token))
@@ -101,38 +164,10 @@ class TokenAutomaton:
                     self._token.append(-1)
             self._token[node] = t
         # By token: the longest other token that it begins with.
-        self._shorter = [-1] * n
-        for t in live:
+        self._shorter = [-1] * len(self.labels)
+        for t in ranked:
             self._shorter[t] = self._longest(self.labels[t][:-1], 0)
 
-    def _arc(self, p: int, t: int, steps: int) -> bool:
-        """Whether ``t`` can follow ``p`` once the first ``steps`` gadgets are in place."""
-        born, left, right, gone = self._born, self._left, self._right, self._gone.get
-        while True:
-            if gone(p << PAIR_BITS | t, steps) < steps:
-                return False
-            at_p, at_t = born[p], born[t]
-            if at_t > at_p:
-                if at_t < steps:
-                    steps = at_t + 1
-                t = left[t]
-            elif at_p >= 0:
-                if at_p < steps:
-                    steps = at_p
-                p = right[p]
-            else:
-                return True
-
-    def follows(self, p: int, t: int) -> bool:
-        """The finished automaton's arc from ``p`` to ``t``."""
-        pair = p << PAIR_BITS | t
-        found = self._arcs.get(pair)
-        if found is None:
-            if len(self._arcs) >= KNOWN_ARCS:
-                self._arcs.clear()
-            found = self._arcs[pair] = self._arc(p, t, self._steps)
-        return found
-
     def _longest(self, word: bytes, at: int) -> int:
         """The longest token that begins at ``at``."""
         step, token, node, found = self._next.get, self._token, 0, -1
@@ -150,12 +185,12 @@ class TokenAutomaton:
         Each place that a path reaches is reached in one state only, so a place
         left without success is never tried again.
         """
-        size, shorter, known = self._size, self._shorter, self._arcs.get
+        size, shorter, follows = self._size, self._shorter, self.follows
         n, path, seen, before = len(word), [], {0}, -1
         at, t = 0, self._longest(word, 0)
         while True:
             end = at + size[t]
-            if end not in seen and (before < 0 or known(before << PAIR_BITS | t) or self.follows(before, t)):
+            if end not in seen and (before < 0 or follows(before, t)):
                 path.append(t)
                 if end == n:
                     return path
@@ -222,3 +257,20 @@ def decode_tokens(coded: DataFrame, vocabulary_path: str, to: str = "decoded") -
             yield pd.Series([join_labels(labels, i) if i else "" for i in ids], dtype=object)
 
     return coded.withColumn(to, decode(F.col("token_ids")))
+
+
+@spares("_both")
+def encode_and_decode(docs: DataFrame, vocabulary_path: str, text: str = "text", to: str = "decoded") -> DataFrame:
+    """What :func:`encode_texts` and :func:`decode_tokens` add, made in one pass by one automaton per worker."""
+    content = docs.sparkSession.sparkContext.broadcast(vocabulary_text(docs.sparkSession, vocabulary_path))
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        automaton = _automaton(content.value)
+        for texts in batches:
+            ids = [automaton.encode(t) if t else b"" for t in texts]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [automaton.decode(i) for i in ids]}, dtype=object)
+
+    coded = docs.select("*", both(F.col(text)).alias("_both"))
+    size = (F.octet_length(F.col("_both.token_ids")) / 4).cast("long")
+    return coded.withColumns({"token_ids": F.col("_both.token_ids"), "n_tokens": size, to: F.col("_both.decoded")}).drop("_both")
