@@ -24,7 +24,8 @@ from citylake.llm.columns import spares
 WINDOW = 13
 SAMPLE = 32
 # Benchmark text that one pass over the documents searches for, in characters.
-BLOCK_CHARS = 64_000_000
+# Every Python worker holds a block, which takes some 40 bytes a character.
+BLOCK_CHARS = 4_000_000
 
 # A word is a run of digits, letters and anything beyond ASCII; A-Z count as a-z.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

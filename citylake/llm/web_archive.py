@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.operators.joins import lookup_join
+from citylake.session import stored
 
 # Captures per index block; the directory has one row for as many captures and
 # is held in memory: about 50 MB for a thousand million captures.
@@ -152,8 +153,9 @@ def write_archives(pages: DataFrame, folder: str, min_shared: int = MIN_SHARED_B
                 end_block(index)
         yield pd.DataFrame(blocks, columns=["first_key", "last_key", "file", "start", "size"])
 
-    (ordered.mapInPandas(write, "first_key string, last_key string, file string, start long, size long")
-     .coalesce(64).write.parquet(f"{folder}/directory"))
+    # The directory is gathered in a step of its own, so that every partition writes its archive in a task of its own.
+    blocks = stored(ordered.mapInPandas(write, "first_key string, last_key string, file string, start long, size long"), "archive-blocks")
+    blocks.coalesce(64).write.parquet(f"{folder}/directory")
 
 
 @lru_cache(maxsize=2)
