@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("crime_reports", "rental_listings", "guest_reviews", "street_segments", "landing_files")
+TABLES = ("crime_reports", "rental_listings", "guest_reviews", "street_segments", "landing_files", "crime_revisions")
 
 
 def data_root() -> str:
