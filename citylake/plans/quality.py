@@ -27,30 +27,21 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: missing values (NULL or an NA token) and the
     narrowest type the other values allow ('bigint', 'double' or 'string').
 
-    One pass with one aggregate per column; each column's counters are
-    combined map-side, whatever the table size.
+    One pass: every value is classified once, and each column's count and widest
+    class are combined map-side, whatever the table size.
     """
-    aggs = []
-    for c in df.columns:
+    def kind(c):  # NULL for missing values; an integer is a decimal as well
         v = F.col(c)
-        present = v.isNotNull() & ~v.isin(*NA_TOKENS)
-        is_int = v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
-        is_dec = v.rlike(DECIMAL_WITH_EXPONENT)
-        aggs += [
-            F.count_if(~F.coalesce(present, F.lit(False))).alias(f"{c}__missing"),
-            F.count_if(present).alias(f"{c}__present"),
-            F.count_if(present & ~F.coalesce(is_int, F.lit(False))).alias(f"{c}__not_int"),
-            F.count_if(present & ~F.coalesce(is_dec, F.lit(False))).alias(f"{c}__not_dec"),
-        ]
-    wide = df.agg(*aggs)
+        return F.when(v.isNull() | v.isin(*NA_TOKENS), None).when(
+            v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull(), 1).when(v.rlike(DECIMAL_WITH_EXPONENT), 2).otherwise(3)
+
+    kinds = df.select(*[kind(c).alias(c) for c in df.columns])
+    wide = kinds.agg(F.count("*").alias("_rows"), *[f(c).alias(f"{c}__{f.__name__}") for c in df.columns for f in (F.count, F.max)])
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(f"{c}__missing").alias("missing"),
-            F.when(F.col(f"{c}__present") == 0, F.lit("string"))
-            .when(F.col(f"{c}__not_int") == 0, F.lit("bigint"))
-            .when(F.col(f"{c}__not_dec") == 0, F.lit("double"))
-            .otherwise(F.lit("string")).alias("inferred_type"),
+            (F.col("_rows") - F.col(f"{c}__count")).alias("missing"),
+            F.when(F.col(f"{c}__max") == 1, "bigint").when(F.col(f"{c}__max") == 2, "double").otherwise("string").alias("inferred_type"),
         )
         for c in df.columns
     ]
@@ -75,9 +66,15 @@ def type_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def summarize_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, non-NULL and distinct values, and the extremes
-    of numeric columns as doubles."""
-    def text(f):  # adding 0.0 makes one value of 0 and -0
-        return (F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name)).cast("string")
+    of numeric columns as doubles. Strings of more than 32 bytes are told apart by
+    128 bits of two hashes, so no long text is shuffled."""
+    def text(f):
+        c = F.col(f.name)
+        if f.dataType.typeName() == "string":
+            digest = [F.lpad(F.hex(h), 16, "0") for h in (F.xxhash64(c), F.xxhash64(F.lit(1), c))]
+            return F.when(F.octet_length(c) > 32, F.concat_ws("-", *digest)).otherwise(c)
+        # Adding 0.0 makes one value of 0 and -0.
+        return (c + F.lit(0.0) if f.dataType.typeName() == "double" else c).cast("string")
 
     cells = F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), text(f).alias("value"))

@@ -28,7 +28,7 @@ from citylake.operators.joins import lookup_join, materialize
 from citylake.operators.metadata import describe_columns
 from citylake.operators.recurrence import time_between_events
 from citylake.plans import sqlparts as q
-from citylake.session import new_work_path
+from citylake.session import new_work_path, stored
 from citylake.sources import feeds
 from citylake.sources.sinks import read_table_at, write_table
 
@@ -95,7 +95,8 @@ def crimes_with_zip(crimes: DataFrame, segments: DataFrame, radius_m: float = 40
         lon.alias("_lon"),
         *also,
     ).where(F.col("vict_sex").isNotNull() & (F.col("vict_sex") != "None"))
-    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Stored once, since both the points to geocode and the rows to join are read from them.
+    rows = stored(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")), "cleaned-crimes")
     geo = geocode_lookup(rows, segments, radius_m).withColumnRenamed("address", "crime_address")
     joined = lookup_join(rows, geo.drop("seg_id"), ["_lat", "_lon"], "inner")
     return joined.where(F.col("zip_code").isNotNull()).drop("_lat", "_lon")
@@ -131,6 +132,7 @@ def build_silver_listings(listings: DataFrame, segments: DataFrame, radius_m: fl
         lat.alias("_lat"),
         lon.alias("_lon"),
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows = stored(rows, "cleaned-listings")
     geo = geocode_lookup(rows, segments, radius_m).withColumnRenamed("address", "listing_address")
     out = lookup_join(rows, geo.drop("seg_id"), ["_lat", "_lon"], "inner").where(F.col("zip_code").isNotNull())
     if null_text is not None:

@@ -15,7 +15,7 @@ from citylake.operators.geocode import METRES_PER_DEGREE
 from citylake.operators.recurrence import mean_gap_by_key
 from citylake.plans import silver
 from citylake.plans import sqlparts as q
-from citylake.session import new_work_path
+from citylake.session import new_work_path, stored
 from citylake.sources import feeds
 from citylake.sources.sinks import read_table_at, write_table
 
@@ -27,6 +27,7 @@ def kept_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_crime_stats(kept: DataFrame) -> DataFrame:
     """Per ZIP: incidents (rows), reports (distinct id_crime), first and last
     occurrence and the mean time between crimes."""
+    kept = stored(kept.select("zip_code", "id_crime", "occur_timestamp", "_copies"), "placed-crimes")
     base = kept.groupBy("zip_code").agg(
         F.sum("_copies").alias("incidents"),
         F.min("occur_timestamp").alias("first_occurrence"),
