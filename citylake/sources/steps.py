@@ -7,6 +7,7 @@ on from the last one that has it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 
@@ -45,6 +46,15 @@ def save_step(spark: SparkSession, path: str, done: list[str], tables: Mapping[s
     return [*done, folder]
 
 
+def save_line(spark: SparkSession, path: str, **values: object) -> None:
+    """Add a row to the JSON table at ``path`` in a file of its own. A Spark job for so
+    little would take a hundred times as long."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{uuid.uuid4().hex}.json")
+    out = file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file, False)
+    out.writeBytes(json.dumps(values) + "\n")
+    out.close()
+
+
 def read_step(spark: SparkSession, done: list[str], name: str, schema: StructType | str) -> DataFrame:
     """A table as the last step left it, without rows before the first one."""
     return spark.read.schema(schema).parquet(f"{done[-1]}/{name}") if done else spark.createDataFrame([], schema)

@@ -12,7 +12,7 @@ from citylake.plans import landing_jobs, quality, silver
 from citylake.plans.incremental import merge_exports_by_zip
 from citylake.sources import feeds
 from citylake.sources.fetch import check_sources, fetch_report, fetch_sources, request
-from citylake.sources.landing import parse_landing
+from citylake.sources.landing import audit_landing, parse_landing
 from citylake.sources.steps import finished_steps
 
 feeds_schema = "fetch_id long, dataset string, source_url string, fetched_at timestamp_ntz, http_status int, content binary"
@@ -40,6 +40,26 @@ def test_a_late_older_export_loses_no_report(spark, small_dir, tmp_path):
     assert same(landing_jobs.apply_crime_exports(spark, landing, str(tmp_path)), landing_jobs.merged_crimes(landing))
 
 
+def test_each_export_is_applied_whole_and_without_a_job_of_its_own(spark, small_dir, tmp_path):
+    # Made up: forty more exports, so that a few jobs for each would show.
+    landing = feeds.landing_files(spark, small_dir)
+    one = landing.where("dataset = 'crimes' AND http_status = 200").limit(1)
+    many = landing.unionByName(one.withColumn("fetch_id", F.explode(F.sequence(F.lit(1001).cast("long"), F.lit(1040).cast("long"))))).cache()
+    half = landing_jobs.apply_crime_exports(spark, many, str(tmp_path), stop_after=3)
+    first = [r.fetch_id for r in audit_landing(many).where("accepted AND dataset = 'crimes'").orderBy("fetched_at", "fetch_id").limit(3).collect()]
+    assert same(half, landing_jobs.merged_crimes(many.where(F.col("fetch_id").isin(first))))
+    # Records of an export that the job had parsed but not applied when it stopped.
+    spark.read.parquet(f"{tmp_path}/records").where(F.col("fetch_id") == first[0]).drop("run", "fetch_id").withColumn("status", F.lit("torn")).write.parquet(
+        f"{tmp_path}/records/run=stopped/fetch_id=1040")
+    spark.sparkContext.setJobGroup("apply", "exports")
+    whole = landing_jobs.apply_crime_exports(spark, many, str(tmp_path))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("apply"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 40
+    assert same(whole, landing_jobs.merged_crimes(many))
+    assert spark.read.json(f"{tmp_path}/applied").select("fetch_id").distinct().count() == spark.read.json(f"{tmp_path}/applied").count()
+
+
 def test_zip_results_go_on_from_stored_state(spark, small_dir, tmp_path):
     landing, segments = feeds.landing_files(spark, small_dir), feeds.street_segments(spark, small_dir)
     ids = [r.fetch_id for r in landing.where("dataset = 'crimes'").orderBy("fetched_at").select("fetch_id").collect()]
