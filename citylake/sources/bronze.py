@@ -30,13 +30,17 @@ NULL_MARKER = "\u0000citylake:null\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": ""}
 
 
-def write_bronze_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
+def write_bronze_csv(df: DataFrame, path: str, num_files: int | None = None, part: str | None = None) -> None:
     """Overwrite ``path`` with header CSV; non-string columns are written as
-    their text."""
+    their text. With the column ``part``, each of its values has a folder of its
+    own, and only folders of values in ``df`` are overwritten."""
     out = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
     if num_files is not None:
         out = out.repartition(num_files)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = out.write.mode("overwrite").options(**CSV_OPTIONS)
+    if part is not None:
+        writer = writer.partitionBy(part).option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)
 
 
 def read_bronze_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

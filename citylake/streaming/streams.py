@@ -159,9 +159,9 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, max_files: int | N
                           state_dir: str | None = None) -> DataFrame:
     """Landing files ingested into bronze as they arrive, exactly once each.
 
-    Each micro-batch is audited; accepted files are appended to bronze under
-    a folder named by their fetch id (an overwrite, so a retried batch cannot
-    append twice), and a ledger row per file records the outcome. Files
+    Each micro-batch is audited; its accepted files are appended to bronze side by
+    side, each under a folder named by its fetch id (an overwrite, so a retried batch
+    cannot append twice), and a ledger row per file records the outcome. Files
     already in the ledger are skipped, also after a restart. Returns per
     dataset: accepted files, rejected files and records appended.
     """
@@ -175,9 +175,8 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, max_files: int | N
         batch = batch.checkpoint(eager=True)
         audit = audit_landing(batch).checkpoint(eager=True)
         for ds in FEED_COLUMNS:
-            for fid in [r.fetch_id for r in audit.where(F.col("accepted") & (F.col("dataset") == ds)).select("fetch_id").collect()]:
-                write_bronze_csv(parse_landing(batch.where(F.col("fetch_id") == fid), ds, audit).select(*FEED_COLUMNS[ds]),
-                                 f"{root}/bronze/{ds}/fetch_id={fid}")
+            records = parse_landing(batch, ds, audit).sortWithinPartitions("fetch_id", "record_no")
+            write_bronze_csv(records.select("fetch_id", *FEED_COLUMNS[ds]), f"{root}/bronze/{ds}", part="fetch_id")
         audit.select("fetch_id", "dataset", "accepted", F.coalesce("records", F.lit(0)).alias("records")).write.mode(
             "overwrite").parquet(f"{ledger}/batch={batch_id}")
 

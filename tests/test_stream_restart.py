@@ -6,6 +6,8 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from citylake.sources.bronze import read_bronze_csv
+from citylake.sources.feeds import FEED_COLUMNS
 from citylake.streaming import streams
 
 JOBS = {
@@ -31,3 +33,14 @@ def test_restart_before_commit(spark, small_dir, tmp_path, job):
     for name in ("1", ".1.crc"):  # the second batch becomes uncommitted
         os.remove(f"{state}/checkpoint/commits/{name}")
     assert want and sorted(run(spark, str(tmp_path), 1, state).collect(), key=repr) == want
+
+
+def test_files_that_arrive_together_are_written_together(spark, small_dir, tmp_path, monkeypatch):
+    written, write = [], streams.write_bronze_csv
+    monkeypatch.setattr(streams, "write_bronze_csv", lambda *a, **k: written.append(a[1]) or write(*a, **k))
+    found = streams.stream_landing_ingest(spark, small_dir, state_dir=str(tmp_path)).collect()
+    assert len(written) == len(found) == 3
+    for r in found:
+        bronze = tmp_path / "bronze" / r.dataset
+        assert len(list(bronze.glob("fetch_id=*"))) == r.files
+        assert read_bronze_csv(spark, str(bronze), FEED_COLUMNS[r.dataset]).count() == r.records
