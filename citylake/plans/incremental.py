@@ -22,6 +22,7 @@ from citylake.sources.landing import audit_landing, parse_landing
 from citylake.sources.steps import finished_steps, new_files, read_all_steps, read_step, save_step
 
 ORDER = ("fetched_at", "fetch_id", "record_no")
+BACKLOG = 3
 # Every version of a report that was the newest one when it came; no ZIP code if silver leaves it out.
 VERSIONS = ("id_crime string, fetched_at timestamp_ntz, fetch_id long, record_no long, zip_code string, "
             "occur_timestamp timestamp_ntz, month string")
@@ -60,18 +61,24 @@ def _newest_versions(records: DataFrame, segments: DataFrame, known: DataFrame)
 
 def merge_exports_by_zip(spark: SparkSession, landing: DataFrame, segments: DataFrame, path: str) -> DataFrame:
     """Merge the accepted crime files that no earlier call has merged into the state
-    below ``path``, one after the other, and return the result per ZIP code.
+    below ``path``, step by step, and return the result per ZIP code.
 
-    The newest version of a report counts, also when an older file arrives late. A call
-    that stops loses at most the file at work.
+    The newest version of a report counts, also when an older file arrives late. A step
+    takes the next file; of a backlog, ``BACKLOG`` times as many files as are merged
+    already, since it also reads what they left. So the work grows with the files and not
+    with their square. A call that stops loses at most the step at work.
     """
     done = finished_steps(spark, path)
-    new = new_files(landing, "crimes", read_all_steps(spark, done, "files", "fetch_id long"))
+    applied = read_all_steps(spark, done, "files", "fetch_id long")
+    new, merged = new_files(landing, "crimes", applied), applied.count()
     audit = materialize(audit_landing(new))
     place = ["zip_code", "month"]
-    for (file,) in audit.where("accepted").orderBy("fetched_at", "fetch_id").select("fetch_id").collect():
+    waiting = [r.fetch_id for r in audit.where("accepted").orderBy("fetched_at", "fetch_id").select("fetch_id").collect()]
+    while waiting:
+        files = waiting[:max(1, BACKLOG * merged)]
+        waiting, merged = waiting[len(files):], merged + len(files)
         known = read_all_steps(spark, done, "versions", VERSIONS)
-        came = materialize(_newest_versions(parse_landing(new.where(F.col("fetch_id") == file), "crimes", audit), segments, known))
+        came = materialize(_newest_versions(parse_landing(new.where(F.col("fetch_id").isin(files)), "crimes", audit), segments, known))
         left = known.join(came, "id_crime", "left_semi")
         touched = materialize(left.select(place).unionByName(came.select(place)).where("zip_code IS NOT NULL").distinct())
         every = known.unionByName(came.select(known.columns))
@@ -81,7 +88,7 @@ def merge_exports_by_zip(spark: SparkSession, landing: DataFrame, segments: Data
         fresh = month_summaries(current.join(touched, place, "left_semi"))
         months = read_step(spark, done, "months", MONTHS).join(touched, place, "left_anti").unionByName(fresh)
         done = save_step(spark, path, done, {
-            "versions": came, "months": months, "files": spark.createDataFrame([(file,)], "fetch_id long")})
+            "versions": came, "months": months, "files": spark.createDataFrame([(f,) for f in files], "fetch_id long")})
     return zip_result(read_step(spark, done, "months", MONTHS))
 
 

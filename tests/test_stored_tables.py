@@ -71,6 +71,15 @@ def test_zip_results_go_on_from_stored_state(spark, small_dir, tmp_path):
     assert len(finished_steps(spark, str(tmp_path))) == 3
 
 
+def test_a_backlog_of_exports_takes_few_steps(spark, small_dir, tmp_path):
+    landing, segments = feeds.landing_files(spark, small_dir), feeds.street_segments(spark, small_dir)
+    files = audit_landing(landing).where("accepted AND dataset = 'crimes'").count()
+    found = merge_exports_by_zip(spark, landing, segments, str(tmp_path))
+    rows = silver.build_silver_crimes(landing_jobs.merged_crimes(landing), segments)
+    assert same(found, rows.groupBy("zip_code").agg(F.count_distinct("id_crime").alias("reports"), F.max("mtbc_in_days").alias("mtbc_in_days")))
+    assert 4 < files <= 16 and len(finished_steps(spark, str(tmp_path))) == 3  # 1, 3 and the rest
+
+
 def test_listing_history_merged_one_by_one(spark, tmp_path):
     # Made up: listings that stay, change, change back, vanish and return; the last record of an id counts.
     days = [{"a": "1", "b": "1", "c": None}, {"a": "1", "b": "2"}, {"a": "1", "b": "1", "c": None, "d": "x"}, {"b": "1", "c": None}]
