@@ -51,7 +51,7 @@ def followed_events(events: DataFrame, kind: str, key: str, radius_m: float, sec
     matters whether there is a follower, so crowds don't meet pair by pair. Cells are so
     small that all their events are close: there the next other event in time decides.
     An event that has none in its cell is the last there for the whole time span, and so
-    few are left that each of the others meets a handful of them in the cells around.
+    few are left that each of the others meets a handful of them in the wider cells around.
     """
     cell_m = radius_m / 1.42
     group = [kind, "lat", "lon", "at"]
@@ -70,11 +70,12 @@ def followed_events(events: DataFrame, kind: str, key: str, radius_m: float, sec
     near = events.join(moments.select(kind, "cell", "at", "next_only", "next_at", "after_next"), [kind, "cell", "at"])
     near = materialize(near.select(*group, key, F.coalesce(follower - F.col("at") <= seconds, F.lit(False)).alias("followed")))
 
-    span = F.floor(F.col("at") / seconds)
+    # Here cells and spans are wide, so that an event visits few of them: six instead of thirty.
+    wide_m, span = 2 * radius_m, lambda at: F.floor(at / (2 * seconds))
     left = near.where(~F.col("followed")).select(
-        kind, key, "lat", "lon", "at", F.explode(F.array(span, span + 1)).alias("span"),
-        cells_around(F.col("lat"), F.col("lon"), cell_m, radius_m).alias("cells")).withColumn("cell", F.explode("cells")).drop("cells")
-    others = range_of(events, [*group, "cell"]).withColumn("span", span)
+        kind, key, "lat", "lon", "at", F.explode(F.array_distinct(F.array(span(F.col("at")), span(F.col("at") + seconds)))).alias("span"),
+        cells_around(F.col("lat"), F.col("lon"), wide_m, radius_m).alias("cells")).withColumn("cell", F.explode("cells")).drop("cells")
+    others = range_of(events, group).withColumn("cell", cell_of(F.col("lat"), F.col("lon"), wide_m)).withColumn("span", span(F.col("at")))
     a, b = left.alias("a"), others.alias("b")
     found = a.join(b, (
         (F.col(f"a.{kind}") == F.col(f"b.{kind}")) & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.span") == F.col("b.span"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
+from citylake.plans import neighbours
 from citylake.plans.neighbours import followed_events, nearest_alternatives
 
 DEGREE = 111320.0
@@ -35,6 +38,15 @@ def test_a_crowd_at_one_point_meets_no_pairs(spark):
     assert found.where("followed").count() == 199_999
 
 
+def test_a_lonely_event_visits_few_cells(spark, monkeypatch):
+    # Made up: events so far apart that none has a follower in its cell.
+    lonely = spark.range(2000).selectExpr("'x' kind", "string(id) key", "34 + id * 0.00731D lat", "-118 + id * 0.00913D lon", "id at")
+    visited, around = [], neighbours.cells_around
+    monkeypatch.setattr(neighbours, "cells_around", lambda *a: visited.append(around(*a)) or visited[-1])
+    assert followed_events(lonely, "kind", "key", 250.0, 3600).where("followed").isEmpty()
+    assert lonely.agg(F.avg(F.size(visited[0]))).first()[0] < 5
+
+
 def test_nearest_alternatives_equal_all_pairs(spark):
     # Made up: dense and lonely listings, equal places and prices.
     rng = random.Random(6)
