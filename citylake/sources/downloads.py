@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from citylake.sources.pieces import PIECE_BYTES
 from citylake.sources.steps import read_if_present
 
-# The bytes a source may land in one round; what an executor's loss can cost.
+# The bytes a task may land in one round; what its loss can cost.
 ROUND_BYTES = 1 << 30
+# Sources are dealt out to so many tasks per core. Each task stores one file, however many sources it has.
+TASKS_PER_CORE = 4
+# Pieces are large rows: their size is checked after each, so that a writer holds few of them.
+LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 # A request that brings nothing is repeated so often before its source has to wait for the next round.
 TRIES = 3
 
@@ -112,16 +116,22 @@ def land_bodies(sources: DataFrame, path: str, ask: Callable[[str, int], Reply]
     A call continues what an earlier one with this ``path`` left unfinished; landed bytes
     are not fetched again. A status other than 200 is stored without a body and is final.
     ``ask`` may raise OSError or end early when a transfer breaks. Raises an error when a
-    round brings nothing for the sources that are left. ``rounds`` stops after so many.
+    round brings nothing for the sources that are left. ``rounds`` stops after so many. A task
+    that has landed ``round_bytes`` leaves its other sources to the next round.
     """
     spark = sources.sparkSession
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     wanted, before = sources.select("dataset", "source_url").distinct(), None
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        room = round_bytes
         for batch in batches:
             for dataset, url, got, total in zip(batch["dataset"], batch["source_url"], batch["got"], batch["total"]):
+                if room <= 0:
+                    continue
                 known = None if pd.isna(total) else int(total)
-                for piece in _fetch(dataset, url, int(got), known, ask, round_bytes, piece_bytes):
+                for piece in _fetch(dataset, url, int(got), known, ask, room, piece_bytes):
+                    room -= piece[4]
                     yield pd.DataFrame([piece], columns=["dataset", "source_url", "http_status", "start", "size", "total", "connections", "content"])
 
     while rounds is None or rounds > 0:
@@ -133,8 +143,8 @@ def land_bodies(sources: DataFrame, path: str, ask: Callable[[str, int], Reply]
         if (count, got) == before:
             raise ConnectionError(f"{count} sources send nothing more")
         before = count, got
-        left.select("dataset", "source_url", F.coalesce("got", F.lit(0)).alias("got"), "total").repartition(count).mapInPandas(
-            fetch, PIECES).write.mode("append").parquet(path)
+        left.select("dataset", "source_url", F.coalesce("got", F.lit(0)).alias("got"), "total").repartition(min(count, tasks)).mapInPandas(
+            fetch, PIECES).write.mode("append").options(**LARGE_ROWS).parquet(path)
         rounds = None if rounds is None else rounds - 1
     return read_pieces(spark, path)
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from citylake.sources.downloads import Reply, land_bodies, landing_report, request_from
+from citylake.sources.downloads import TASKS_PER_CORE, Reply, land_bodies, landing_report, request_from
 
 # Made up: bodies of every awkward length, a busy host and one that breaks at once now and then.
 BODIES = {"empty": b"", "short": b"abc", "even": b"0123456789" * 100, "long": os.urandom(12_345)}
@@ -48,6 +48,16 @@ def test_landing_goes_on_after_breaks_and_stops(spark, tmp_path):
     assert log.read_text().splitlines() == asked
 
 
+def test_many_sources_share_few_files(spark, tmp_path):
+    urls = [f"u{k}" for k in range(150)]  # made up
+    sources = spark.createDataFrame([("d", u) for u in urls], "dataset string, source_url string")
+    ask = lambda url, start: Reply(200, 40, [(url * 20).encode()[start:40]])
+    found = {r.source_url: r.sha256 for r in landing_report(land_bodies(sources, str(tmp_path / "landed"), ask, round_bytes=60)).collect()}
+    assert found == {u: hashlib.sha256((u * 20).encode()[:40]).hexdigest() for u in urls}
+    land_bodies(sources, str(tmp_path / "at-once"), ask)
+    assert len(list((tmp_path / "at-once").glob("part-*"))) <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_a_source_that_sends_nothing_more_is_an_error(spark, tmp_path):
     sources = spark.createDataFrame([("d", "u")], "dataset string, source_url string")
     with pytest.raises(ConnectionError, match="1 sources"):
