@@ -3,17 +3,20 @@
 A text is a set of word shingles weighted by occurrences and inverse document
 frequency. Weighted MinHash samples are banded to find candidates, and the
 weighted Jaccard similarity of the whole texts decides. Linked documents form
-classes; copies of a text are one member, however many there are.
+classes; copies of a text are one member, however many there are. No candidates
+are dropped: any two that share a bucket end in one class or have been compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.llm.text_features import TO_WORDS
@@ -28,14 +31,11 @@ FREQUENCY_BITS = 16
 # Part of a shingle's weight that its rarity decides. A small part keeps large
 # groups of near copies together, whose shared shingles are frequent by that very fact.
 IDF_PART = 0.2
-# Each bucket compares its members with this many leaders.
+# Each bucket has this many leaders, of which every document first meets the likeliest.
 LEADERS = 4
-# Members of a bucket that are still in different classes meet new leaders in so many turns.
-TURNS = 4
-# In each turn a member is compared with so many of them, the likeliest first.
-PARTNERS = 1
-# For an exact result, a bucket then has so many times more leaders from turn to turn.
-MORE_LEADERS = 16
+# Members of a bucket that are still in different classes are compared in blocks of about
+# so many characters, two at a time.
+BLOCK = 1 << 20
 # Words are hashed in pieces of about this many bytes.
 PIECE = 1 << 20
 
@@ -100,6 +100,27 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return both / (total - float(np.minimum(a[1][i], b[1][j]).sum())) if total else 0.0
 
 
+def links_between(sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join all classes which any two of the weighted sets link."""
+    ends = np.cumsum([len(h) for h, _ in sets])
+    starts, weight = ends - [len(h) for h, _ in sets], np.concatenate([w for _, w in sets])
+    values, at = np.unique(np.concatenate([h for h, _ in sets]), return_inverse=True)
+    total, held, found = np.add.reduceat(weight, starts), np.zeros(len(values)), []
+    classes = np.unique(classes, return_inverse=True)[1]
+    for k in range(len(sets) - 1):
+        if (classes[k + 1:] == classes[k]).all():
+            continue
+        own, rest = slice(starts[k], ends[k]), slice(ends[k], None)
+        held[at[own]] = weight[own]
+        both = np.add.reduceat(np.minimum(held[at[rest]], weight[rest]), starts[k + 1:] - ends[k])
+        held[at[own]] = 0
+        for other in k + 1 + np.flatnonzero(both / (total[k] + total[k + 1:] - both) >= similarity):
+            if classes[other] != classes[k]:
+                found.append((k, int(other)))
+                classes[classes == classes[other]] = classes[k]
+    return found
+
+
 class WeightedSampler:
     """Improved consistent weighted sampling, ``BANDS * ROWS`` samples at once.
 
@@ -123,9 +144,16 @@ class WeightedSampler:
         columns = np.arange(BANDS * ROWS)
         for at in range(0, len(hashes), 2048):
             h, log_w = hashes[at : at + 2048], np.log(weight[at : at + 2048]).astype(np.float32)[:, None]
-            r, beta = self.r[h & mask], self.beta[(h >> np.uint64(12)) & mask]
-            level = np.floor(log_w / r + beta)
-            cost = self.log_c[(h >> np.uint64(24)) & mask] - r * (level - beta + 1)
+            r, beta, cost = (table.take(((h >> np.uint64(shift)) & mask).astype(np.intp), 0)
+                             for table, shift in ((self.r, 0), (self.beta, 12), (self.log_c, 24)))
+            # In place: level = floor(log_w / r + beta), cost = log_c - r * (level - beta + 1).
+            level = log_w / r
+            level += beta
+            np.floor(level, out=level)
+            np.subtract(level, beta, out=beta)
+            beta += 1
+            beta *= r
+            cost -= beta
             first = cost.argmin(0)
             least = cost[first, columns]
             better = least < best
@@ -151,16 +179,17 @@ def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     """
     buckets = 1 << FREQUENCY_BITS
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = np.zeros(buckets, np.int64), 0
         for batch in batches:
             n += len(batch)
-            for t in batch["text"]:
-                held[np.unique(shingles(t)[0] >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)] += 1
+            # Only one text at a time becomes a string.
+            for t in batch.column(0):
+                held[np.unique(shingles(t.as_py())[0] >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)] += 1
         some = np.flatnonzero(held)
-        yield pd.DataFrame({"bucket": np.append(some, buckets), "n": np.append(held[some], n)})
+        yield pa.RecordBatch.from_pydict({"bucket": np.append(some, buckets).astype(np.int32), "n": np.append(held[some], n)})
 
-    counted = (docs.select(F.col(text).alias("text")).mapInPandas(count, "bucket int, n long")
+    counted = (docs.select(F.col(text).alias("text")).mapInArrow(count, "bucket int, n long")
                .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     held = np.zeros(buckets + 1)
     held[counted["bucket"]] = counted["n"]
@@ -169,7 +198,7 @@ def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           similarity: float = SIMILARITY, exact: bool = False) -> DataFrame:
+                           similarity: float = SIMILARITY, exact: bool = True) -> DataFrame:
     """One row per document with its class: ``doc_id, class_id, similar_to``.
 
     ``class_id`` is the smallest id of the class; ``similar_to`` the smallest
@@ -179,34 +208,45 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     text. Rows of equal id are one document, linked to all that any of its texts is like;
     rows without id are left out.
 
-    A bucket compares its members with a few leaders, not with each other, so the work
-    grows with the number of documents. Members that are still in different classes meet
-    others in finer buckets, in ``TURNS`` turns, each time the likeliest ones. ``exact`` goes
-    on until no two members of a bucket in different classes are left uncompared, which
-    takes time with the square of a large group of texts that are alike but not enough.
+    Each document first meets its likeliest partner among a few leaders, which links most of
+    a large group. Members of a bucket that are then in different classes are all compared,
+    block by block, so a task never holds more than two blocks. This takes time with the
+    square of a large group of texts that are alike but not enough; without ``exact`` it is
+    left out, and classes may stay apart.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     idf = spark.sparkContext.broadcast(inverse_frequencies(rows))
 
-    @F.pandas_udf("array<long>")
-    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<long>")
+    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out = []
             for t in texts:
-                h, n = shingles(t)
+                h, n = shingles(t.as_py())
                 out.append(_sampler().bands(h, weights(h, n, idf.value)).view(np.int64) if len(h) else None)
-            yield pd.Series(out, dtype=object)
+            yield pa.array(out, pa.list_(pa.int64()))
+
+    def weighted(t: str) -> tuple[np.ndarray, np.ndarray]:
+        h, n = shingles(t)
+        return h, weights(h, n, idf.value)
 
     @F.pandas_udf("double")
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        @lru_cache(maxsize=256)
-        def weighted(t: str) -> tuple[np.ndarray, np.ndarray]:
-            h, n = shingles(t)
-            return h, weights(h, n, idf.value)
-
+        known = lru_cache(maxsize=256)(weighted)
         for left, right in batches:
-            yield pd.Series([weighted_jaccard(weighted(a), weighted(b)) for a, b in zip(left, right, strict=True)], dtype="float64")
+            yield pd.Series([weighted_jaccard(known(a), known(b)) for a, b in zip(left, right, strict=True)], dtype="float64")
+
+    def compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links between the classes of each run of rows with equal ``block``."""
+        rows = (r for batch in batches for r in zip(batch["block"], batch["doc_id"], batch["component"], batch["text"]))
+        for _, run in groupby(rows, key=lambda r: r[0]):
+            ids, classes, sets = zip(*((i, c, weighted(t)) for _, i, c, t in run))
+            # Another text of an id may have no words.
+            some = [k for k, (h, _) in enumerate(sets) if len(h)]
+            found = links_between([sets[k] for k in some], np.array([classes[k] for k in some]), similarity) if some else []
+            if found:
+                yield pd.DataFrame([(ids[some[a]], ids[some[b]]) for a, b in found], columns=["src", "dst"])
 
     # Copies of a text collapse to the one of smallest id, before anything else.
     copies = rows.select("doc_id", F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), F.col("text")).alias("t2"))
@@ -224,84 +264,43 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = bands.join(shared, "band").distinct().checkpoint()
 
+    nodes = buckets.select(F.col("doc_id").alias("node")).union(several.select("src")).union(several.select("dst")).distinct()
+    texts = stored(rows.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+
     # The member with most company in its buckets leads: the source of a group of edited copies.
     company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
     slot = F.pmod(F.xxhash64("doc_id", "band"), F.lit(LEADERS))
     rank = F.col("company") * (1 << 24) + F.xxhash64("doc_id").bitwiseAND((1 << 24) - 1)
-    first_leaders = (buckets.join(company, "doc_id").groupBy("band", slot.alias("slot"))
-                     .agg(F.max_by("doc_id", rank).alias("leader")))
-    pairs = (buckets.join(first_leaders, "band").where("doc_id <> leader")
-             .groupBy(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-             .agg(F.count("*").alias("common")).checkpoint())
-
-    def links(chosen: DataFrame, texts: DataFrame = rows) -> DataFrame:
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return (chosen.join(left, "a").join(right, "b").where(compare("text_a", "text_b") >= similarity)
-                .select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint())
-
-    # First each document meets its likeliest partner; then all other pairs that are not yet in one class.
-    both = pairs.select("a", "b", "common", F.explode(F.array("a", "b")).alias("doc_id"))
-    likeliest = F.col("common") * (1 << 24) + F.xxhash64("a", "b").bitwiseAND((1 << 24) - 1)
-    best = both.groupBy("doc_id").agg(F.max_by(F.struct("a", "b"), likeliest).alias("p")).select("p.a", "p.b").distinct()
-    near = several.unionByName(links(best))
-    nodes = buckets.select(F.col("doc_id").alias("node")).union(several.select("src")).union(several.select("dst")).distinct()
-    classes = connected_components(nodes, near)
-    of = lambda end: classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
-    apart = (pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where("class_a <> class_b")
-             .select("a", "b").join(best, ["a", "b"], "left_anti"))
-    near = near.unionByName(links(apart))
+    leaders = (buckets.join(company, "doc_id").groupBy("band", slot.alias("slot"))
+               .agg(F.max_by("doc_id", rank).alias("leader")).select("band", "leader"))
+    likeliest = F.col("common") * (1 << 24) + F.xxhash64("doc_id", "leader").bitwiseAND((1 << 24) - 1)
+    best = (buckets.join(leaders, "band").where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count("*").alias("common"))
+            .groupBy("doc_id").agg(F.max_by("leader", likeliest).alias("leader")))
+    near = (best.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("other")), "leader")
+            .where(compare("text", "other") >= similarity).select(F.col("doc_id").alias("src"), F.col("leader").alias("dst")))
+    near = stored(several.unionByName(near), "links")
     classes = connected_components(nodes, near)
 
-    def mixed_buckets(waiting: DataFrame) -> DataFrame:
-        """Members of buckets with several classes; a bucket's largest class is named."""
-        placed = waiting.join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
-        mixed = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-                 .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n"))
-                 .where("n > 1").select("band", "largest"))
-        return stored(placed.join(mixed, "band").select("doc_id", "band", "component", "largest"), "waiting")
-
-    pairs = pairs.select("a", "b")
-    for turn in range(1, TURNS + 1):
-        # Two bands together make a finer bucket. Members of the largest class have company enough.
-        apart = mixed_buckets(buckets.select("doc_id", "band"))
-        if apart.isEmpty():
-            break
-        seeking = apart.groupBy("doc_id", "component").agg(F.max(F.col("component") != F.col("largest")).alias("seeks")).join(signatures, "doc_id")
-        finer = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.get("bands", k), F.get("bands", (k + turn) % BANDS)))
-        finer = seeking.select("doc_id", "component", "seeks", F.explode(finer).alias("band")).checkpoint()
-        leaders = (finer.groupBy("band", F.pmod(F.xxhash64("doc_id", "band"), F.lit(LEADERS)).alias("slot"))
-                   .agg(F.max_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("leader")).select("band", "leader"))
-        likeliest = (finer.where("seeks").join(leaders, "band").where("component <> leader.component")
-                     .groupBy("doc_id", F.col("leader.doc_id").alias("leader")).agg(F.count("*").alias("common"))
-                     .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"), "doc_id", "common")
-                     .join(pairs, ["a", "b"], "left_anti")
-                     .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("common"), "a", "b"))))
-        met = likeliest.where(F.col("rank") <= PARTNERS).select("a", "b").distinct().checkpoint()
-        near = near.unionByName(links(met))
-        classes = connected_components(nodes, near)
-        pairs = pairs.unionByName(met)
-
-    # For an exact result, the others lead in turn, until those left in each bucket are of one class.
-    waiting = buckets.select("doc_id", "band").join(first_leaders.select("band", F.col("leader").alias("doc_id")), ["band", "doc_id"], "left_anti")
-    texts, turns = None, LEADERS
-    while exact:
-        waiting = mixed_buckets(waiting)
-        if waiting.isEmpty():
-            break
-        if texts is None:
-            texts = rows.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-        turns *= MORE_LEADERS
-        # Members of the largest class need not lead: all others do.
-        leaders = (waiting.where("component <> largest").groupBy("band", F.pmod(F.xxhash64("doc_id", "band"), F.lit(turns)).alias("slot"))
-                   .agg(F.max_by(F.struct("doc_id", "component"), F.xxhash64("doc_id")).alias("leader")).select("band", "leader").checkpoint())
-        met = (waiting.join(leaders, "band").where("component <> leader.component")
-               .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
-               .join(pairs, ["a", "b"], "left_anti").checkpoint())
-        near = near.unionByName(links(met, texts))
+    if exact:
+        # The largest class of a bucket has slots of its own, which meet only those of the others.
+        placed = buckets.select("doc_id", "band").join(classes.withColumnRenamed("node", "doc_id"), "doc_id").join(
+            texts.groupBy("doc_id").agg(F.sum(F.char_length("text")).alias("size")), "doc_id")
+        sizes = placed.groupBy("band", "component").agg(F.sum("size").alias("size"))
+        slots = lambda size: F.ceil(size / BLOCK)
+        mixed = (sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("n"))
+                 .where("n > 1").select("band", F.col("largest.component").alias("largest"), slots(F.col("size") - F.col("largest.size")).alias("others"),
+                                        slots(F.col("largest.size")).alias("own")))
+        alone = F.col("component") != F.col("largest")
+        part = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+        slot = F.when(alone, part(F.col("others"))).otherwise(F.col("others") + part(F.col("own")))
+        meets = F.sequence(F.lit(0), F.col("others") - 1 + F.when(alone, F.col("own")).otherwise(0))
+        blocks = (placed.join(mixed, "band").select("doc_id", "component", "band", slot.alias("slot"), F.explode(meets).alias("other")).where("slot <> other")
+                  .select("doc_id", "component", F.xxhash64("band", F.least("slot", "other"), F.greatest("slot", "other")).alias("block")))
+        ids = rows.schema["doc_id"].dataType.simpleString()
+        found = (blocks.join(texts, "doc_id").repartition("block").sortWithinPartitions("block")
+                 .mapInPandas(compare_blocks, f"src {ids}, dst {ids}"))
+        near = stored(near.unionByName(found), "links")
         classes = connected_components(nodes, near)
-        pairs = pairs.unionByName(met)
-        waiting = waiting.select("doc_id", "band").join(leaders.select("band", "leader.doc_id"), ["band", "doc_id"], "left_anti")
     return (members.join(classes.withColumnRenamed("node", "similar_to"), "similar_to", "left")
             .select("doc_id", F.coalesce("component", "similar_to").alias("class_id"), "similar_to"))
 

@@ -45,7 +45,7 @@ def test_near_duplicate_classes(spark):
     assert {r.doc_id for r in kept.collect()} == {find(k) for k in sets} | {None}
 
 
-def test_edited_copies_without_their_source(spark):
+def test_edited_copies_without_their_source(spark, monkeypatch):
     rng = random.Random(6)
     source, texts = words(rng, 100), []
     for _ in range(400):
@@ -64,8 +64,12 @@ def test_edited_copies_without_their_source(spark):
                 smallest = [x if c == y else c for c in smallest]
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, exact=True).collect()}
     assert got == dict(enumerate(smallest))
+    assert got == {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    # With blocks of a few texts, each pair of blocks is compared.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)
+    assert got == {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     # The quick way may part some of them, but joins none that are apart.
-    quick = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    quick = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, exact=False).collect()}
     together = lambda classes: {(a, b) for a in classes for b in range(a) if classes[a] == classes[b]}
     assert together(quick) <= together(got)
     assert together(quick)
