@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,11 +121,12 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, threshold: float
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         machine = shared.value
         for texts in batches:
-            yield pd.Series([machine.score(t) for t in texts], dtype="float64")
+            # Only one text at a time becomes a string.
+            yield pa.array([machine.score(t.as_py()) for t in texts], pa.float64())
 
     return docs.withColumn("score", score(F.col(text))).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
