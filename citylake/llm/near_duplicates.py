@@ -16,6 +16,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -197,6 +198,25 @@ def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     return 1 + IDF_PART * np.log(n / (held[:-1] + 1)) / max(np.log(n), 1e-9)
 
 
+def signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
+    """``doc_id, bands`` of every row; texts without words have null bands.
+
+    A condition on ``bands`` in the same step would have Spark sample every text twice, in
+    two Python workers per task. Store the result first, or explode it, which drops nulls.
+    """
+
+    @F.arrow_udf("array<long>")
+    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            out = []
+            for t in texts:
+                h, n = shingles(t.as_py())
+                out.append(_sampler().bands(h, weights(h, n, idf.value)).view(np.int64) if len(h) else None)
+            yield pa.array(out, pa.list_(pa.int64()))
+
+    return docs.select("doc_id", signature("text").alias("bands"))
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY, exact: bool = True) -> DataFrame:
     """One row per document with its class: ``doc_id, class_id, similar_to``.
@@ -218,15 +238,6 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     idf = spark.sparkContext.broadcast(inverse_frequencies(rows))
 
-    @F.arrow_udf("array<long>")
-    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            out = []
-            for t in texts:
-                h, n = shingles(t.as_py())
-                out.append(_sampler().bands(h, weights(h, n, idf.value)).view(np.int64) if len(h) else None)
-            yield pa.array(out, pa.list_(pa.int64()))
-
     def weighted(t: str) -> tuple[np.ndarray, np.ndarray]:
         h, n = shingles(t)
         return h, weights(h, n, idf.value)
@@ -259,8 +270,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     members = members.select("doc_id", "similar_to")
     singles = members.where("doc_id = similar_to").select("doc_id")
 
-    signatures = rows.select("doc_id", signature("text").alias("bands")).where("bands IS NOT NULL").join(singles, "doc_id").checkpoint()
-    bands = signatures.select("doc_id", F.explode("bands").alias("band"))
+    signed = signatures(rows, idf).join(singles, "doc_id").checkpoint()
+    bands = signed.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = bands.join(shared, "band").distinct().checkpoint()
 

@@ -75,6 +75,21 @@ def test_edited_copies_without_their_source(spark, monkeypatch):
     assert together(quick)
 
 
+def test_texts_are_sampled_once(spark, monkeypatch, capfd):
+    docs = spark.createDataFrame([(1, "some words"), (2, "some words"), (3, None)], "doc_id long, text string")
+    stored, plans = type(docs).checkpoint, []
+
+    def checkpoint(rows, *args, **options):
+        rows.explain()
+        plans.append(capfd.readouterr().out)
+        return stored(rows, *args, **options)
+
+    monkeypatch.setattr(type(docs), "checkpoint", checkpoint)
+    assert {(r.doc_id, r.class_id) for r in near_duplicates.near_duplicate_classes(docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+    # A second sampling of the same texts would take a second Python worker for every task.
+    assert sum(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_words_of_a_very_long_text():
     # Made up: several pieces, with one word longer than a piece.
     parts = ["word%d" % (k % 1000) for k in range(300_000)] + ["x" * 2_500_000, "last"]
