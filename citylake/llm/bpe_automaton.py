@@ -23,6 +23,7 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from citylake.llm.vocabulary import Vocabulary, read_vocabulary, vocabulary_text
 
 # Words kept per Python worker, to bound its memory.
 KNOWN_WORDS = 1 << 18
+# Texts that are encoded and decoded before their results leave the worker.
+TEXTS_AT_ONCE = 256
 
 
 def arc_labels(vocabulary: Vocabulary) -> list[bytes]:
@@ -259,17 +262,23 @@ def decode_tokens(coded: DataFrame, vocabulary_path: str, to: str = "decoded") -
     return coded.withColumn(to, decode(F.col("token_ids")))
 
 
+def coded_pieces(automaton: TokenAutomaton, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
+    """``token_ids`` and ``decoded`` of all texts, a few at a time, so that no batch's results are held whole."""
+    for texts in batches:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            ids = [automaton.encode(t.as_py() or "") for t in texts.slice(at, TEXTS_AT_ONCE)]
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(map(automaton.decode, ids), pa.string())], ["token_ids", "decoded"])
+
+
 @spares("_both")
 def encode_and_decode(docs: DataFrame, vocabulary_path: str, text: str = "text", to: str = "decoded") -> DataFrame:
     """What :func:`encode_texts` and :func:`decode_tokens` add, made in one pass by one automaton per worker."""
     content = docs.sparkSession.sparkContext.broadcast(vocabulary_text(docs.sparkSession, vocabulary_path))
 
-    @F.pandas_udf("token_ids binary, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = _automaton(content.value)
-        for texts in batches:
-            ids = [automaton.encode(t) if t else b"" for t in texts]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [automaton.decode(i) for i in ids]}, dtype=object)
+    @F.arrow_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return coded_pieces(_automaton(content.value), batches)
 
     coded = docs.select("*", both(F.col(text)).alias("_both"))
     size = (F.octet_length(F.col("_both.token_ids")) / 4).cast("long")

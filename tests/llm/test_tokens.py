@@ -4,13 +4,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citylake.llm import bpe_automaton, token_counts
 from citylake.llm.jobs import vocabulary_path
-from citylake.llm.vocabulary import Vocabulary, read_vocabulary
+from citylake.llm.vocabulary import Vocabulary, read_vocabulary, vocabulary_text
 
 # Texts made up to hold special strings, odd white space and many scripts.
 ODD = ["", " ", "\n\n x", "a<|endoftext|>b", "<|endoftext|>" * 2, "it's WE'LL 12½ ²", "é" * 300, "-" * 700, "漢字 😀　 x",
@@ -92,6 +93,14 @@ def test_columns(spark, library):
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_results_leave_a_few_texts_at_a_time():
+    texts = [None if k % 100 == 0 else f"text {k}" for k in range(2 * bpe_automaton.TEXTS_AT_ONCE + 1)]
+    automaton = bpe_automaton.TokenAutomaton(read_vocabulary(vocabulary_text(None, vocabulary_path())))
+    pieces = list(bpe_automaton.coded_pieces(automaton, iter([pa.array(texts), pa.array([], pa.string()), pa.array(["last"])])))
+    assert max(map(len, pieces)) == bpe_automaton.TEXTS_AT_ONCE
+    assert [r["decoded"] for piece in pieces for r in piece.to_pylist()] == [t or "" for t in [*texts, "last"]]
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f, pytest.raises(ValueError):
         read_vocabulary(f.read())
